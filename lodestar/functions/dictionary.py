@@ -1,0 +1,95 @@
+"""Dictionary matching compiled into one JVM regex.
+
+A word list becomes a trie-shaped regular expression: at every node the longer
+continuations are tried before stopping, so a left-to-right ``find`` returns the
+longest dictionary word at each position, which is forward maximum matching.
+The pattern is a plain string literal in the plan, so matching runs inside the
+scan stage with no Python worker and no join.  ``MAX_TRIE_WORDS`` bounds the
+pattern; callers switch to a broadcast-join plan above it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from .text import WS_CLASS, regex_escape
+
+MAX_TRIE_WORDS = 200_000
+
+
+def trie_pattern(words: Iterable[str]) -> str:
+    """A non-capturing regex matching any of ``words``, longest alternative first."""
+    root: dict = {}
+    for word in words:
+        if not word:
+            continue
+        node = root
+        for ch in word:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def render(node: dict) -> str:
+        branches = []
+        for ch in sorted(k for k in node if k != ""):
+            branches.append(regex_escape(ch) + render(node[ch]))
+        ends_here = "" in node
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        if ends_here:
+            if len(branches) == 1 and not body.startswith("(?:"):
+                body = "(?:" + body + ")"
+            return body + "?"
+        return body
+
+    rendered = render(root)
+    if not rendered:
+        return "(?!)"
+    return "(?:" + rendered + ")"
+
+
+def whole_token_pattern(words: Iterable[str]) -> str:
+    """Regex matching a dictionary word only when it is a whole white-space token."""
+    return f"(?<![^{WS_CLASS}])" + trie_pattern(words) + f"(?![^{WS_CLASS}])"
+
+
+def fmm_pattern(words: Iterable[str]) -> str:
+    """Forward-maximum-matching segmenter as one regex.
+
+    At each position: a run of ASCII letters and digits is one token; otherwise the
+    longest dictionary word; otherwise one letter or digit.  White space and other
+    symbols match nothing and are skipped by ``find``.  Dictionary words must start
+    with a non-ASCII letter or digit to be reachable, as in the scanning rule.
+    """
+    usable = [w for w in words if w and not (w[0].isascii() and w[0].isalnum())]
+    return "[A-Za-z0-9]+|" + trie_pattern(usable) + r"|[\p{L}\p{N}]"
+
+
+def fmm_reference(text: str | None, dictionary: set[str]) -> list[str]:
+    """Plain-Python forward maximum matching, the executable definition of ``fmm_pattern``."""
+    if text is None:
+        return []
+    longest = max((len(w) for w in dictionary), default=0)
+    out: list[str] = []
+    i, n = 0, len(text)
+    while i < n:
+        ch = text[i]
+        if ch.isascii() and ch.isalnum():
+            j = i
+            while j < n and text[j].isascii() and text[j].isalnum():
+                j += 1
+            out.append(text[i:j].lower())
+            i = j
+            continue
+        if not ch.isalnum():
+            i += 1
+            continue
+        for size in range(min(longest, n - i), 0, -1):
+            if text[i:i + size] in dictionary:
+                out.append(text[i:i + size])
+                i += size
+                break
+        else:
+            out.append(ch)
+            i += 1
+    return out
