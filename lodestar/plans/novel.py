@@ -19,7 +19,8 @@ from ..operators.ranking import global_row_number, top_k_per_group
 from ..sources.tables import read_table
 from .corpus import distinct_lines, line_words, raw_lines, without_stop_words
 
-ZERO = F.lit(0).cast("long")
+def _zero():
+    return F.lit(0).cast("long")
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def book_corpus_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     vocab = (clean.select("book_id", F.explode(words(F.col("text"))).alias("word")).distinct()
              .groupBy("book_id").agg(F.count(F.lit(1)).alias("vocabulary")))
     out = books.join(sizes, "book_id", "left").join(vocab, "book_id", "left")
-    return out.select("book_id", "title", *[F.coalesce(c, ZERO).cast("long").alias(c) for c in
+    return out.select("book_id", "title", *[F.coalesce(c, _zero()).cast("long").alias(c) for c in
                                             ["files", "lines", "blank_lines", "tokens", "words", "vocabulary"]])
 
 

@@ -14,7 +14,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dictionary import MAX_TRIE_WORDS, whole_token_pattern
 from ..functions.text import trim_ws, ws_tokens
 from ..operators import graph
 from ..operators.joins import bounded_broadcast
@@ -47,33 +46,26 @@ def unique_forms(roles: DataFrame) -> DataFrame:
 def line_mentions(lines: DataFrame, roles: DataFrame) -> DataFrame:
     """(line_id, book_id, file_name, loaded_at, role_id, n) for every mentioned role of a line.
 
-    The distinct forms are compiled into one whole-token regex, so each raw row
-    yields only its (usually few) hits in the scan stage; those small hit lists
-    are what is deduplicated by line_id.  A dictionary too large for a regex uses
-    ``line_mentions_by_join`` instead.
+    Tokens of every raw row are looked up in the broadcast form table (a hash
+    join inside the scan stage).  Copies of a line are removed on the hits, not
+    on the text: hits are first counted per physical row, then the copies of a
+    line (which carry identical counts) collapse by taking the max.  Only hits
+    are shuffled, so the cost of deduplication follows the number of mentions
+    rather than the size of the corpus.
     """
-    forms = unique_forms(roles)
-    # The dictionary is compiled on the driver only below a proven size bound.
-    candidates = role_forms(roles).select("form").distinct().limit(MAX_TRIE_WORDS + 1).collect()
-    if len(candidates) > MAX_TRIE_WORDS:
-        return line_mentions_by_join(lines, roles)
-    # A form holding white space can never equal a white-space token.
-    vocabulary = [r["form"] for r in candidates if not any(ch.isspace() for ch in r["form"])]
-    pattern = whole_token_pattern(vocabulary)
-    hits = (lines.select("line_id", "book_id", "file_name", "loaded_at",
-                         F.regexp_extract_all(F.col("text"), F.lit(pattern), 0).alias("hits"))
-            .filter(F.size("hits") > 0))
-    per_line = hits.groupBy("line_id").agg(
-        F.first("book_id").alias("book_id"), F.first("file_name").alias("file_name"),
-        F.first("loaded_at").alias("loaded_at"), F.first("hits").alias("hits"))
-    found = per_line.select("line_id", "book_id", "file_name", "loaded_at", F.explode("hits").alias("form"))
-    matched = found.join(bounded_broadcast(forms), ["book_id", "form"])
-    return (matched.groupBy("line_id", "book_id", "file_name", "loaded_at", "role_id")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-def line_mentions_by_join(lines: DataFrame, roles: DataFrame) -> DataFrame:
-    """Same result as ``line_mentions`` through an explode of all tokens and a join."""
+    forms = bounded_broadcast(unique_forms(roles))
+    rows = lines.select("line_id", "book_id", "file_name", "loaded_at", "text",
+                        F.monotonically_increasing_id().alias("_row"))
+    tokens = rows.select("line_id", "book_id", "file_name", "loaded_at", "_row",
+                         F.explode(ws_tokens(F.col("text"))).alias("form"))
+    hits = tokens.join(forms, ["book_id", "form"])
+    keys = ["line_id", "book_id", "file_name", "loaded_at", "role_id"]
+    per_row = hits.groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("n"))
+    return per_row.groupBy(*keys).agg(F.max("n").alias("n"))
+
+
+def line_mentions_deduplicated_text(lines: DataFrame, roles: DataFrame) -> DataFrame:
+    """Same result as ``line_mentions``, deduplicating the line text first (a reference plan)."""
     clean = distinct_lines(lines, "book_id", "file_name", "loaded_at", "text")
     tokens = clean.select("line_id", "book_id", "file_name", "loaded_at",
                           F.explode(ws_tokens(F.col("text"))).alias("form"))

@@ -44,13 +44,35 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data and feed per-row work (tokenizing, matching).
+GROWING = {"novel_lines", "stock_news", "documents", "lineitem", "orders", "events", "matrix_cells",
+           "cluster_points", "pages", "conversations"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+    """Read table ``name`` from ``base_dir`` with its declared schema.
+
+    A growing table whose files yield fewer scan tasks than the cluster has cores
+    (a single large row group, say) is spread round-robin first, so per-row work
+    is not confined to a few tasks; large inputs already scan in many tasks and
+    are left untouched.
+    """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if name in GROWING:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism when the scan has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
