@@ -436,3 +436,33 @@ def stock_news_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Load crawls, clean codes and headlines, keep each article's latest crawl, quarantine the rest."""
     target = out_dir or work_dir(spark, "stock_news_ingest")
     return write_news_ingest(spark, raw_news(spark, base_dir), listed(spark, base_dir), target)
+
+
+def headline_topic_clusters(spark: SparkSession, base_dir: str, k: int = 12, seed: int = 11,
+                            top_words: int = 5) -> DataFrame:
+    """Group headlines into ``k`` topics: k-means over L2-normalised TF-IDF vectors of their words.
+
+    Words are the non-stop forward-maximum-matching tokens; vectors are hashed
+    term frequencies reweighted by IDF (Spark ML).  Each row also lists the most
+    frequent words of its topic.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
+
+    lex = Lexicon(read_table(spark, base_dir, "lexicon"))
+    seg = segmented(spark, base_dir, lex).select("news_id", lex.drop_stop(F.col("tokens")).alias("words"))
+    seg = seg.filter(F.size("words") > 0)
+    pipeline = Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
+        IDF(inputCol="tf", outputCol="tfidf"),
+        Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
+        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=20),
+    ])
+    assigned = pipeline.fit(seg).transform(seg).select("news_id", "words", F.col("topic").cast("int"))
+    counts = (assigned.select("topic", F.explode("words").alias("word"))
+              .groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n")))
+    top = top_k_per_group(counts, ["topic"], [F.desc("n"), F.asc("word")], top_words, salt_cols=["word"])
+    summary = top.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("_w")) \
+        .select("topic", F.transform("_w", lambda x: x["word"]).alias("topic_words"))
+    return assigned.join(summary, "topic").select("news_id", "topic", "topic_words")
