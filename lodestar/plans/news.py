@@ -466,3 +466,61 @@ def headline_topic_clusters(spark: SparkSession, base_dir: str, k: int = 12, see
     summary = top.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("_w")) \
         .select("topic", F.transform("_w", lambda x: x["word"]).alias("topic_words"))
     return assigned.join(summary, "topic").select("news_id", "topic", "topic_words")
+
+
+def trigram_sets(articles: DataFrame) -> DataFrame:
+    """(text, shingles): each distinct white-space-free headline with its set of 3-character substrings."""
+    text = F.regexp_replace(F.col("headline"), WS_RUN, "")
+    texts = articles.select(text.alias("text")).filter(F.length("text") >= 3).distinct()
+    grams = F.expr("array_distinct(transform(sequence(1, length(text) - 2), i -> substring(text, i, 3)))")
+    return texts.select("text", grams.alias("shingles"))
+
+
+def near_duplicate_texts(sets: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 6) -> DataFrame:
+    """(text_a, text_b, similarity): distinct texts with exact Jaccard >= threshold, text_a < text_b.
+
+    MinHash signatures (``bands * rows`` seeded hashes, minimum over the shingles)
+    are cut into bands; texts sharing a band are candidates, found by an equi-join
+    on (band, band hash), and every candidate is verified exactly.  A pair with
+    similarity s is missed with probability (1 - s**rows)**bands, about 0.2% at 0.8.
+    """
+    k = bands * rows
+    signature = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
+                            lambda i: F.array_min(F.transform("shingles", lambda g: F.xxhash64(i, g))))
+    signed = sets.select("text", signature.alias("sig"))
+    keyed = signed.select("text", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.struct(b.alias("band"), F.xxhash64(b, F.slice("sig", b * rows + 1, rows)).alias("key"))))
+        .alias("bk")).select("text", "bk.band", "bk.key")
+    a, b = keyed.alias("a"), keyed.alias("b")
+    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+                         & (F.col("a.text") < F.col("b.text")))
+                  .select(F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b")).distinct())
+    sa = sets.select(F.col("text").alias("text_a"), F.col("shingles").alias("sa"))
+    sb = sets.select(F.col("text").alias("text_b"), F.col("shingles").alias("sb"))
+    verified = candidates.join(sa, "text_a").join(sb, "text_b").select(
+        "text_a", "text_b",
+        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"))
+    return verified.filter(F.col("similarity") >= threshold)
+
+
+def headline_near_duplicates(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of different articles whose headlines have trigram Jaccard similarity >= threshold.
+
+    Articles with the same white-space-free headline pair with similarity 1;
+    pairs of different texts come from ``near_duplicate_texts`` and expand to
+    every pair of their articles.
+    """
+    articles = latest_crawl(raw_news(spark, base_dir)).filter(F.col("headline").isNotNull())
+    owners = articles.select("news_id", F.regexp_replace(F.col("headline"), WS_RUN, "").alias("text")) \
+        .filter(F.length("text") >= 3)
+    a, b = owners.alias("a"), owners.alias("b")
+    same = (a.join(b, (F.col("a.text") == F.col("b.text")) & (F.col("a.news_id") < F.col("b.news_id")))
+            .select(F.col("a.news_id").alias("news_a"), F.col("b.news_id").alias("news_b"),
+                    F.lit(1.0).alias("similarity")))
+    close = near_duplicate_texts(trigram_sets(articles), threshold)
+    ia = owners.select(F.col("text").alias("text_a"), F.col("news_id").alias("id_a"))
+    ib = owners.select(F.col("text").alias("text_b"), F.col("news_id").alias("id_b"))
+    expanded = close.join(ia, "text_a").join(ib, "text_b").select(
+        F.least("id_a", "id_b").alias("news_a"), F.greatest("id_a", "id_b").alias("news_b"), "similarity")
+    return same.unionByName(expanded)
