@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,11 @@ ROLE_SCHEMA = SCHEMAS["role_names"]
 LINE_SCHEMA = SCHEMAS["novel_lines"]
 
 
+def _same(a, b):
+    cols = sorted(a.columns)
+    return Counter(tuple(r) for r in a.select(*cols).collect()) == Counter(tuple(r) for r in b.select(*cols).collect())
+
+
 def _roles(spark):
     # Made-up dictionary: two roles of book 1 share the title "掌门"; role 3 belongs to book 2.
     rows = [(1, 1, " 张三", ["掌门", "三哥"], None, "M"), (2, 1, "李四　", ["掌门", ""], None, "F"),
@@ -33,7 +39,7 @@ def test_mentions_join_plan_equals_text_dedup_plan(spark, data_dir):
     lines, roles = read_table(spark, base, "novel_lines"), read_table(spark, base, "role_names")
     a = R.line_mentions(lines, roles).select("line_id", "role_id", "n")
     b = R.line_mentions_deduplicated_text(lines, roles).select("line_id", "role_id", "n")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert _same(a, b)
 
 
 def test_cooccurrence_counts_distinct_lines(spark):
