@@ -524,3 +524,35 @@ def headline_near_duplicates(spark: SparkSession, base_dir: str, threshold: floa
     expanded = close.join(ia, "text_a").join(ib, "text_b").select(
         F.least("id_a", "id_b").alias("news_a"), F.greatest("id_a", "id_b").alias("news_b"), "similarity")
     return same.unionByName(expanded)
+
+
+# Reference SQL (DuckDB) for the news table as of 2026-04-01.
+SNAPSHOT_SQL = r"""
+SELECT news_id, arg_max(stock_code, crawled_at) AS stock_code, arg_max(headline, crawled_at) AS headline,
+       arg_max(source, crawled_at) AS source, arg_max(url, crawled_at) AS url,
+       arg_max(published_at, crawled_at) AS published_at, max(crawled_at) AS crawled_at
+FROM stock_news WHERE crawled_at <= TIMESTAMP '2026-04-01 00:00:00' GROUP BY news_id
+"""
+
+# Reference SQL for the per-annotator label report.
+LABEL_REPORT_SQL = r"""
+WITH contested AS (SELECT news_id FROM headline_labels GROUP BY news_id HAVING count(DISTINCT label) >= 2),
+known AS (SELECT DISTINCT news_id FROM stock_news)
+SELECT annotator, count(*) AS labels,
+       count(*) FILTER (l.news_id NOT IN (SELECT news_id FROM known)) AS orphan,
+       count(*) FILTER (l.news_id IN (SELECT news_id FROM contested)) AS contested,
+       count(*) FILTER (label = 1) AS positive, count(*) FILTER (label = 0) AS neutral,
+       count(*) FILTER (label = -1) AS negative, count(*) FILTER (label NOT IN (1, 0, -1)) AS other
+FROM headline_labels l GROUP BY annotator
+"""
+
+# Reference SQL for articles per listed stock, ranked by coverage.
+STOCK_COVERAGE_SQL = r"""
+WITH latest AS (SELECT news_id, arg_max(stock_code, crawled_at) AS code FROM stock_news GROUP BY news_id),
+clean AS (SELECT news_id, regexp_replace(regexp_replace(code, '^\s+|\s+$', '', 'g'), '^(?i:SH|SZ|BJ)', '') AS code
+          FROM latest)
+SELECT stock_code, short_name, count(*) AS articles,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, stock_code) AS INT) AS rank
+FROM clean JOIN listed_stocks ON clean.code = listed_stocks.stock_code
+WHERE regexp_full_match(clean.code, '[0-9]{6}') GROUP BY stock_code, short_name
+"""

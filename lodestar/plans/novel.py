@@ -262,3 +262,23 @@ def novel_line_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return write_line_ingest(spark, raw_lines(spark, base_dir), read_table(spark, base_dir, "books"), target)
 
 
+
+
+# Reference SQL (DuckDB, tables as views) for the word ranking: words of deduplicated lines
+# split on Unicode white space, ranked by count then code-point order.
+WORD_RANKING_SQL = r"""
+WITH lines AS (SELECT line_id, any_value(text) AS text FROM novel_lines GROUP BY line_id),
+toks AS (SELECT unnest(regexp_split_to_array(text, '[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS word FROM lines WHERE text IS NOT NULL)
+SELECT word, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, word) AS rank
+FROM toks WHERE regexp_matches(word, '[\p{L}\p{N}]') GROUP BY word
+"""
+
+# Reference SQL for the words-per-line histogram per book.
+LINE_LENGTH_HISTOGRAM_SQL = r"""
+WITH lines AS (SELECT line_id, any_value(book_id) AS book_id, any_value(text) AS text FROM novel_lines GROUP BY line_id),
+sized AS (SELECT book_id, len(list_filter(regexp_split_to_array(coalesce(text, ''), '[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'),
+                                          lambda x: regexp_matches(x, '[\p{L}\p{N}]'))) AS w FROM lines)
+SELECT book_id, CAST(CASE WHEN w = 0 THEN 0 WHEN w >= 1000 THEN 1000 WHEN w < 10 THEN 1 ELSE w // 10 * 10 END AS INT)
+       AS bucket, count(*) AS lines
+FROM sized GROUP BY ALL
+"""

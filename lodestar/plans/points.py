@@ -94,3 +94,15 @@ def points_class_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return pts.groupBy("label").agg(
         F.count(F.lit(1)).alias("points"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"),
         F.sqrt(F.var_pop("x") + F.var_pop("y")).alias("rms"))
+
+
+# Reference SQL (DuckDB) for the per-class point profile.
+CLASS_PROFILE_SQL = r"""
+WITH p AS (SELECT point_id, any_value(coords) AS coords, any_value(label) AS label FROM cluster_points
+           GROUP BY point_id),
+v AS (SELECT label, coords[1] AS x, coords[2] AS y FROM p
+      WHERE label IS NOT NULL AND coords IS NOT NULL AND len(coords) = 2
+        AND coords[1] IS NOT NULL AND coords[2] IS NOT NULL AND isfinite(coords[1]) AND isfinite(coords[2]))
+SELECT label, count(*) AS points, avg(x) AS mean_x, avg(y) AS mean_y, sqrt(var_pop(x) + var_pop(y)) AS rms
+FROM v GROUP BY label
+"""

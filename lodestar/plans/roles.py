@@ -369,3 +369,29 @@ def role_association_rules(spark: SparkSession, base_dir: str, min_confidence: f
                         conf.alias("confidence"),
                         (conf / (F.col("_cons") / F.lit(float(total)))).alias("lift"))
     return out.filter(F.col("confidence") >= min_confidence)
+
+
+# Reference SQL (DuckDB) for role mentions: white-space tokens of deduplicated lines equal to a
+# trimmed name or alias naming exactly one role of the line's book.
+_MENTION_CTES = r"""
+WITH forms AS (
+  SELECT DISTINCT book_id, role_id, regexp_replace(f, '^[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS form
+  FROM (SELECT book_id, role_id, name AS f FROM role_names
+        UNION ALL SELECT book_id, role_id, unnest(aliases) AS f FROM role_names)
+  WHERE f IS NOT NULL),
+uniq AS (SELECT book_id, form, min(role_id) AS role_id FROM forms WHERE form <> ''
+         GROUP BY book_id, form HAVING count(DISTINCT role_id) = 1),
+lines AS (SELECT line_id, any_value(book_id) AS book_id, any_value(text) AS text FROM novel_lines GROUP BY line_id),
+toks AS (SELECT line_id, book_id, unnest(regexp_split_to_array(text, '[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS form
+         FROM lines WHERE text IS NOT NULL),
+mentions AS (SELECT line_id, toks.book_id AS book_id, role_id, count(*) AS n
+             FROM toks JOIN uniq ON toks.book_id = uniq.book_id AND toks.form = uniq.form GROUP BY ALL)
+"""
+
+ROLE_MENTIONS_SQL = _MENTION_CTES + "SELECT line_id, book_id, role_id, n FROM mentions"
+
+# Reference SQL for role co-occurrence: distinct lines naming both roles.
+ROLE_PAIRS_SQL = _MENTION_CTES + r"""
+SELECT a.role_id AS role_a, b.role_id AS role_b, a.book_id AS book_id, count(*) AS lines
+FROM mentions a JOIN mentions b ON a.line_id = b.line_id AND a.role_id < b.role_id GROUP BY ALL
+"""

@@ -180,3 +180,62 @@ def embeddings_kmeans(spark: SparkSession, base_dir: str, k: int = 10, rounds: i
     seeds = [r["vec"] for r in vectors.orderBy("id").limit(k).collect()]
     result = kmeans.lloyd(vectors, seeds, rounds)
     return result.assignments.select(F.col("id").alias("vec_id"), F.col("cluster").cast("int"))
+
+
+# Reference SQL (DuckDB) for document word counts: lower-cased Unicode letter runs.
+DOCUMENT_WORD_COUNT_SQL = r"""
+SELECT term, count(*) AS n
+FROM (SELECT unnest(regexp_extract_all(lower(text), '\p{L}+')) AS term FROM documents)
+GROUP BY term
+"""
+
+# Reference SQL for document lines holding four ASCII digits, numbered from 1.
+DOCUMENT_GREP_SQL = r"""
+SELECT doc_id, CAST(i AS INT) AS line_no, line
+FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line, generate_subscripts(string_split(text, chr(10)), 1) AS i
+      FROM documents WHERE text IS NOT NULL)
+WHERE regexp_matches(line, '[0-9]{4}')
+"""
+
+# Reference SQL for document postings.
+DOCUMENT_POSTINGS_SQL = r"""
+SELECT term, doc_id, count(*) AS tf
+FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS term FROM documents)
+GROUP BY term, doc_id
+"""
+
+# Reference SQL for document TF-IDF, N counting every documents row.
+DOCUMENT_TFIDF_SQL = r"""
+WITH p AS (SELECT doc_id, term, count(*) AS tf
+           FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS term FROM documents)
+           GROUP BY doc_id, term),
+d AS (SELECT term, count(*) AS df FROM p GROUP BY term)
+SELECT doc_id, term, tf * ln((SELECT count(*) FROM documents) / df) AS score FROM p JOIN d USING (term)
+"""
+
+# Reference SQL for the daily event summary.
+EVENT_DAILY_SUMMARY_SQL = r"""
+SELECT CAST(ts AS DATE) AS day, event_type, count(*) AS n, sum(value) AS total
+FROM events WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+# Reference SQL for the hundred most expensive orders.
+ORDER_TOP_K_SQL = r"""
+SELECT *, CAST(row_number() OVER (ORDER BY o_totalprice DESC NULLS LAST, o_orderkey) AS INT) AS rank
+FROM orders QUALIFY rank <= 100
+"""
+
+# Reference SQL for 1997 orders and revenue per customer nation.
+NATION_REVENUE_SQL = r"""
+SELECT n_nationkey, n_name, count(*) AS orders, sum(o_totalprice) AS total
+FROM orders JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey
+WHERE o_orderdate >= TIMESTAMP '1997-01-01' AND o_orderdate < TIMESTAMP '1998-01-01'
+GROUP BY ALL
+"""
+
+# Reference SQL for the part co-purchase edges.
+COPURCHASE_EDGES_SQL = r"""
+WITH b AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem
+           WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL)
+SELECT x.p AS src, y.p AS dst, count(*) AS weight FROM b x JOIN b y ON x.o = y.o AND x.p < y.p GROUP BY ALL
+"""
