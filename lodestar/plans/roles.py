@@ -18,6 +18,7 @@ from ..functions.text import trim_ws, ws_tokens
 from ..operators import graph
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import global_row_number, top_k_per_group
+from ..session import materialise
 from ..sources.tables import read_table
 from .corpus import distinct_lines, raw_lines
 
@@ -105,6 +106,15 @@ def _pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return cooccurrence(_mentions(spark, base_dir))
 
 
+def _graph_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Role pairs written once for the graph jobs, which read them for both edges and nodes.
+
+    The pair table is bounded by the dictionary (pairs of roles of one book), not by
+    the corpus, so the write is small while the scan it saves is the whole corpus.
+    """
+    return materialise(_pairs(spark, base_dir))
+
+
 # ---------------------------------------------------------------- jobs
 
 def role_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,7 +162,7 @@ def _node_books(pairs: DataFrame) -> DataFrame:
 
 def role_pagerank(spark: SparkSession, base_dir: str, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the whole normalised relation graph, ranked overall."""
-    pairs = _pairs(spark, base_dir)
+    pairs = _graph_pairs(spark, base_dir)
     nodes = _node_books(pairs)
     scores = graph.pagerank(relation_graph(pairs), nodes.select("id", F.lit(0).alias("group")), rounds, damping)
     scored = scores.join(nodes, "id").select(F.col("id").alias("role_id"), "book_id", "score")
@@ -163,7 +173,7 @@ def role_pagerank(spark: SparkSession, base_dir: str, rounds: int = 20, damping:
 def role_pagerank_per_book(spark: SparkSession, base_dir: str, rounds: int = 20,
                            damping: float = 0.85) -> DataFrame:
     """PageRank computed separately inside each book's relation graph."""
-    pairs = _pairs(spark, base_dir)
+    pairs = _graph_pairs(spark, base_dir)
     nodes = _node_books(pairs)
     scores = graph.pagerank(relation_graph(pairs), nodes.select("id", F.col("book_id").alias("group")),
                             rounds, damping)
@@ -175,7 +185,7 @@ def role_pagerank_per_book(spark: SparkSession, base_dir: str, rounds: int = 20,
 
 def role_label_propagation(spark: SparkSession, base_dir: str, max_rounds: int = 30) -> DataFrame:
     """Communities by weighted label propagation on the relation graph."""
-    pairs = _pairs(spark, base_dir)
+    pairs = _graph_pairs(spark, base_dir)
     nodes = _node_books(pairs)
     labels = graph.label_propagation(relation_graph(pairs), nodes.select("id"), max_rounds)
     sized = labels.withColumn("community_size", F.count(F.lit(1)).over(Window.partitionBy("label")))
@@ -218,7 +228,8 @@ def role_top_partners(spark: SparkSession, base_dir: str, k: int = 3) -> DataFra
 def role_graph_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hops from each book's most mentioned role over the undirected co-occurrence graph."""
     lines, roles = _inputs(spark, base_dir)
-    m = line_mentions(lines, roles)
+    # Mentions feed the lead roles, the pairs and the final join: write them once.
+    m = materialise(line_mentions(lines, roles).select("line_id", "book_id", "role_id", "n"))
     totals = m.groupBy("book_id", "role_id").agg(F.sum("n").alias("mentions"))
     lead = (totals.groupBy("book_id")
             .agg(F.max(F.struct(F.col("mentions"), (-F.col("role_id")).alias("neg"))).alias("_b"))

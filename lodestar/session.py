@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock timestamps, adaptive execution with
 # skew-join splitting, and Arrow for the few pandas-backed steps.
@@ -57,6 +57,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back as a plan leaf.
+
+    For intermediate results that a job reads several times (a role pair table feeding
+    both the graph and its node list, say): later reads scan the written files instead
+    of recomputing the whole upstream plan, and a lost executor does not force the
+    upstream stages to run again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` beside the shared checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
