@@ -556,3 +556,84 @@ SELECT stock_code, short_name, count(*) AS articles,
 FROM clean JOIN listed_stocks ON clean.code = listed_stocks.stock_code
 WHERE regexp_full_match(clean.code, '[0-9]{6}') GROUP BY stock_code, short_name
 """
+
+# Shared pieces of the reference SQL below: the latest crawl of every article and
+# the cleaned code (white space trimmed, one leading SH, SZ or BJ dropped, any case).
+_WS = r"[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_LATEST_CTE = """latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY news_id ORDER BY crawled_at DESC) AS rn
+                             FROM stock_news) WHERE rn = 1)"""
+
+
+def _trim_sql(expr: str) -> str:
+    return f"regexp_replace(regexp_replace({expr}, '^{_WS}+', ''), '{_WS}+$', '')"
+
+
+def _clean_code_sql(expr: str) -> str:
+    return f"regexp_replace({_trim_sql(expr)}, '^(?i)(sh|sz|bj)', '')"
+
+
+# Reference SQL for the clean news table of the ingest job.
+NEWS_INGEST_SQL = f"""
+WITH {_LATEST_CTE},
+crawls AS (SELECT news_id, count(DISTINCT crawled_at) AS crawls FROM stock_news GROUP BY news_id),
+clean AS (SELECT news_id, {_clean_code_sql('stock_code')} AS code, nullif({_trim_sql('headline')}, '') AS h,
+                 source, url, published_at, crawled_at FROM latest)
+SELECT news_id, code AS stock_code, h AS headline, source, url, published_at, crawled_at, CAST(crawls AS INT) AS crawls
+FROM clean JOIN crawls USING (news_id)
+WHERE regexp_full_match(code, '[0-9]{{6}}') AND code IN (SELECT stock_code FROM listed_stocks) AND h IS NOT NULL
+"""
+
+# Reference SQL for articles per exchange and day.
+EXCHANGE_DAILY_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT s.exchange, CAST(l.published_at AS DATE) AS day, count(*) AS articles, count(DISTINCT s.stock_code) AS stocks
+FROM latest l JOIN listed_stocks s ON {_clean_code_sql('l.stock_code')} = s.stock_code
+WHERE l.published_at IS NOT NULL GROUP BY ALL
+"""
+
+# Reference SQL for the per-source data-quality report.
+SOURCE_QUALITY_SQL = f"""
+WITH r AS (SELECT *, {_clean_code_sql('stock_code')} AS code FROM stock_news),
+upd AS (SELECT source, count(*) FILTER (WHERE k >= 2) AS updated
+        FROM (SELECT source, news_id, count(DISTINCT crawled_at) AS k FROM stock_news GROUP BY ALL) GROUP BY source)
+SELECT source, count(*) AS rows, count(DISTINCT news_id) AS articles,
+       count(*) - count(DISTINCT (news_id, crawled_at)) AS repeats, any_value(upd.updated) AS updated,
+       count(*) FILTER (WHERE headline IS NULL OR {_trim_sql('headline')} = '') AS null_headline,
+       count(*) FILTER (WHERE stock_code IS NULL OR NOT regexp_full_match(coalesce(code, ''), '[0-9]{{6}}')
+                        OR code NOT IN (SELECT stock_code FROM listed_stocks)) AS bad_code,
+       count(*) FILTER (WHERE published_at IS NULL) AS no_time,
+       count(*) FILTER (WHERE crawled_at > published_at + INTERVAL 24 HOUR) AS late
+FROM r JOIN upd USING (source) GROUP BY source
+"""
+
+# Reference SQL for publication-to-first-crawl delays per source and month.
+PUBLICATION_DELAY_SQL = """
+WITH first AS (SELECT news_id, min(crawled_at) AS fc, arg_min(source, crawled_at) AS src,
+                      arg_min(published_at, crawled_at) AS p0 FROM stock_news GROUP BY news_id),
+dated AS (SELECT news_id, arg_min(published_at, crawled_at) AS p1 FROM stock_news
+          WHERE published_at IS NOT NULL GROUP BY news_id),
+d AS (SELECT src, CAST(date_trunc('month', coalesce(p0, p1)) AS DATE) AS month,
+             epoch(fc) - epoch(coalesce(p0, p1)) AS delay
+      FROM first LEFT JOIN dated USING (news_id) WHERE coalesce(p0, p1) IS NOT NULL)
+SELECT src AS source, month, count(*) AS articles, avg(delay) AS mean_delay_s, CAST(max(delay) AS BIGINT) AS max_delay_s,
+       avg(CASE WHEN delay > 86400 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM d GROUP BY ALL
+"""
+
+# Reference SQL for the top ten stocks of every six-hour window starting on a whole hour.
+TRENDING_STOCKS_SQL = f"""
+WITH {_LATEST_CTE},
+v AS (SELECT {_clean_code_sql('l.stock_code')} AS code, published_at FROM latest l
+      WHERE published_at IS NOT NULL AND {_clean_code_sql('l.stock_code')} IN (SELECT stock_code FROM listed_stocks)),
+w AS (SELECT date_trunc('hour', published_at) - to_hours(k) AS window_start, code FROM v, range(6) r(k)),
+c AS (SELECT window_start, code, count(*) AS articles FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY articles DESC, code) AS rk FROM c)
+SELECT window_start, code AS stock_code, articles, CAST(rk AS INT) AS rank FROM r WHERE rk <= 10
+"""
+
+# Reference SQL for the total order of dated articles.
+GLOBAL_SORT_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT row_number() OVER (ORDER BY published_at, news_id) AS seq, news_id, published_at, stock_code
+FROM latest WHERE published_at IS NOT NULL
+"""

@@ -282,3 +282,124 @@ SELECT book_id, CAST(CASE WHEN w = 0 THEN 0 WHEN w >= 1000 THEN 1000 WHEN w < 10
        AS bucket, count(*) AS lines
 FROM sized GROUP BY ALL
 """
+
+# Shared pieces of the reference SQL below.  WS is the Unicode white-space class
+# (U+3000 and tab included) in DuckDB's regex syntax; TRIM_WS strips it at both ends.
+_WS = r"[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _trim_ws_sql(expr: str) -> str:
+    return f"regexp_replace(regexp_replace({expr}, '^{_WS}+', ''), '{_WS}+$', '')"
+
+
+# Deduplicated lines and their white-space tokens with 1-based positions.
+_LINES_TOKENS_CTES = f"""
+lines AS (SELECT line_id, any_value(book_id) AS book_id, any_value(file_name) AS file_name,
+                 any_value(chapter_no) AS chapter_no, any_value(line_no) AS line_no, any_value(text) AS text
+          FROM novel_lines GROUP BY line_id),
+toks AS (SELECT line_id, book_id, file_name, t.tok, t.pos
+         FROM (SELECT line_id, book_id, file_name, regexp_split_to_array(text, '{_WS}+') AS a
+               FROM lines WHERE text IS NOT NULL) x,
+              LATERAL (SELECT unnest(a) AS tok, generate_subscripts(a, 1) AS pos) t
+         WHERE t.tok <> ''),
+words AS (SELECT * FROM toks WHERE regexp_matches(tok, '[\\p{{L}}\\p{{N}}]')),
+stop AS (SELECT DISTINCT {_trim_ws_sql('word')} AS w FROM lexicon WHERE is_stop)
+"""
+
+# Reference SQL for per-book corpus statistics.
+BOOK_CORPUS_STATS_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+l AS (SELECT book_id, count(DISTINCT file_name) AS files, count(*) AS lines,
+             count(*) FILTER (WHERE text IS NULL OR {_trim_ws_sql('text')} = '') AS blank_lines
+      FROM lines GROUP BY book_id),
+t AS (SELECT book_id, count(*) AS tokens FROM toks GROUP BY book_id),
+w AS (SELECT book_id, count(*) AS words, count(DISTINCT tok) AS vocabulary FROM words GROUP BY book_id)
+SELECT b.book_id, b.title, coalesce(files, 0) AS files, coalesce(lines, 0) AS lines,
+       coalesce(blank_lines, 0) AS blank_lines, coalesce(tokens, 0) AS tokens, coalesce(words, 0) AS words,
+       coalesce(vocabulary, 0) AS vocabulary
+FROM books b LEFT JOIN l USING (book_id) LEFT JOIN t USING (book_id) LEFT JOIN w USING (book_id)
+"""
+
+# Reference SQL for adjacent word pairs seen at least five times.
+WORD_BIGRAM_SQL = f"""
+WITH {_LINES_TOKENS_CTES}
+SELECT a.tok AS first, b.tok AS second, count(*) AS n
+FROM words a JOIN words b ON a.line_id = b.line_id AND b.pos = a.pos + 1
+GROUP BY ALL HAVING count(*) >= 5
+"""
+
+# Reference SQL for the twenty most frequent non-stop words of each book.
+BOOK_TOP_WORDS_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+c AS (SELECT book_id, tok AS word, count(*) AS n FROM words WHERE tok NOT IN (SELECT w FROM stop) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY n DESC, word) AS rk FROM c)
+SELECT book_id, word, n, CAST(rk AS INT) AS rank FROM r WHERE rk <= 20
+"""
+
+# Reference SQL for files reassembled in line order.
+CHAPTER_REASSEMBLY_SQL = f"""
+WITH {_LINES_TOKENS_CTES}
+SELECT file_name, any_value(book_id) AS book_id, any_value(chapter_no) AS chapter_no, count(*) AS lines,
+       string_agg(coalesce(text, ''), chr(10) ORDER BY line_no, line_id) AS body
+FROM lines GROUP BY file_name
+"""
+
+# Reference SQL for lines holding the most frequent two-character word as a token.
+NOVEL_GREP_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+target AS (SELECT tok FROM words WHERE length(tok) = 2 GROUP BY tok ORDER BY count(*) DESC, tok LIMIT 1)
+SELECT t.line_id, any_value(t.file_name) AS file_name, any_value(l.line_no) AS line_no, CAST(count(*) AS INT) AS hits
+FROM toks t JOIN lines l USING (line_id) WHERE t.tok = (SELECT tok FROM target) GROUP BY t.line_id
+"""
+
+# Reference SQL for book-level TF-IDF of non-stop words.
+BOOK_WORD_TFIDF_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+c AS (SELECT book_id, tok AS word, count(*) AS tf FROM words WHERE tok NOT IN (SELECT w FROM stop) GROUP BY ALL),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word),
+nb AS (SELECT count(DISTINCT book_id) AS b FROM c)
+SELECT book_id, word, tf, df, tf * ln((SELECT b FROM nb) / df) AS score FROM c JOIN d USING (word)
+"""
+
+# Reference SQL for cosine similarity of book word-count vectors.
+BOOK_SIMILARITY_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+c AS (SELECT book_id, tok AS word, count(*) AS tf FROM words WHERE tok NOT IN (SELECT w FROM stop) GROUP BY ALL),
+norms AS (SELECT book_id, sqrt(sum(tf * tf)) AS nr FROM c GROUP BY book_id),
+dots AS (SELECT a.book_id AS book_a, b.book_id AS book_b, sum(a.tf * b.tf) AS d
+         FROM c a JOIN c b ON a.word = b.word AND a.book_id < b.book_id GROUP BY ALL),
+pairs AS (SELECT a.book_id AS book_a, b.book_id AS book_b, a.nr * b.nr AS nn FROM norms a JOIN norms b ON a.book_id < b.book_id)
+SELECT book_a, book_b, coalesce(d, 0) / nn AS cosine FROM pairs LEFT JOIN dots USING (book_a, book_b)
+"""
+
+# Reference SQL for the file-level postings of every word.
+FILE_POSTINGS_SQL = f"""
+WITH {_LINES_TOKENS_CTES}
+SELECT tok AS word, file_name, count(*) AS n FROM words GROUP BY ALL
+"""
+
+# Reference SQL for the inverted index with average occurrences per containing file.
+INVERTED_INDEX_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+c AS (SELECT tok AS word, file_name, count(*) AS n FROM words GROUP BY ALL)
+SELECT word, count(*) AS files, sum(n) / count(*) AS avg_per_file,
+       list(struct_pack(file_name := file_name, n := n) ORDER BY file_name) AS postings
+FROM c GROUP BY word
+"""
+
+# Reference SQL for words ranked by average occurrences per containing file.
+INVERTED_INDEX_RANKING_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+c AS (SELECT tok AS word, file_name, count(*) AS n FROM words GROUP BY ALL),
+g AS (SELECT word, sum(n) / count(*) AS avg_per_file, count(*) AS files FROM c GROUP BY word)
+SELECT word, avg_per_file, files, row_number() OVER (ORDER BY avg_per_file DESC, files DESC, word) AS rank FROM g
+"""
+
+# Reference SQL for the clean line table of the ingest job.
+LINE_INGEST_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+clean AS (SELECT l.*, regexp_replace({_trim_ws_sql('text')}, '{_WS}+', ' ', 'g') AS t
+          FROM lines l WHERE text IS NOT NULL AND {_trim_ws_sql('text')} <> '')
+SELECT line_id, c.book_id, file_name, chapter_no, line_no, t AS text, CAST(len(string_split(t, ' ')) AS INT) AS n_tokens
+FROM clean c JOIN books b ON c.book_id = b.book_id
+"""

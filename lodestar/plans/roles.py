@@ -402,10 +402,11 @@ WITH forms AS (
   WHERE f IS NOT NULL),
 uniq AS (SELECT book_id, form, min(role_id) AS role_id FROM forms WHERE form <> ''
          GROUP BY book_id, form HAVING count(DISTINCT role_id) = 1),
-lines AS (SELECT line_id, any_value(book_id) AS book_id, any_value(text) AS text FROM novel_lines GROUP BY line_id),
-toks AS (SELECT line_id, book_id, unnest(regexp_split_to_array(text, '[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS form
+lines AS (SELECT line_id, any_value(book_id) AS book_id, any_value(file_name) AS file_name, any_value(text) AS text
+          FROM novel_lines GROUP BY line_id),
+toks AS (SELECT line_id, book_id, file_name, unnest(regexp_split_to_array(text, '[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS form
          FROM lines WHERE text IS NOT NULL),
-mentions AS (SELECT line_id, toks.book_id AS book_id, role_id, count(*) AS n
+mentions AS (SELECT line_id, toks.book_id AS book_id, file_name, role_id, count(*) AS n
              FROM toks JOIN uniq ON toks.book_id = uniq.book_id AND toks.form = uniq.form GROUP BY ALL)
 """
 
@@ -416,3 +417,93 @@ ROLE_PAIRS_SQL = _MENTION_CTES + r"""
 SELECT a.role_id AS role_a, b.role_id AS role_b, a.book_id AS book_id, count(*) AS lines
 FROM mentions a JOIN mentions b ON a.line_id = b.line_id AND a.role_id < b.role_id GROUP BY ALL
 """
+
+# The trim expression of the dictionary forms above, for names in the statements below.
+_TRIM_NAME = r"""regexp_replace(r.name, '^[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')"""
+
+_PAIR_CTES = _MENTION_CTES + r""",
+pairs AS (SELECT a.role_id AS role_a, b.role_id AS role_b, a.book_id AS book_id, count(*) AS lines
+          FROM mentions a JOIN mentions b ON a.line_id = b.line_id AND a.role_id < b.role_id GROUP BY ALL),
+rel AS (SELECT role_a AS src, role_b AS dst, lines FROM pairs UNION ALL SELECT role_b, role_a, lines FROM pairs)
+"""
+
+# Reference SQL for roles ranked by mentioning tokens within their book.
+ROLE_MENTION_RANKING_SQL = _MENTION_CTES + r""",
+t AS (SELECT book_id, role_id, CAST(sum(n) AS BIGINT) AS mentions, count(*) AS lines FROM mentions GROUP BY ALL)
+SELECT t.book_id, t.role_id, """ + _TRIM_NAME + r""" AS name, mentions, lines,
+       CAST(row_number() OVER (PARTITION BY t.book_id ORDER BY mentions DESC, t.role_id) AS INT) AS rank
+FROM t JOIN role_names r USING (role_id)
+"""
+
+# Reference SQL for role pairs per file.
+ROLE_PAIRS_BY_FILE_SQL = _MENTION_CTES + r"""
+SELECT a.file_name, a.role_id AS role_a, b.role_id AS role_b, count(*) AS lines
+FROM mentions a JOIN mentions b ON a.line_id = b.line_id AND a.role_id < b.role_id GROUP BY ALL
+"""
+
+# Reference SQL for the directed, per-source normalised relation graph.
+RELATION_GRAPH_SQL = _PAIR_CTES + r"""
+SELECT src, dst, lines, lines / sum(lines) OVER (PARTITION BY src) AS weight FROM rel
+"""
+
+# Reference SQL for each role's three strongest partners.
+TOP_PARTNERS_SQL = _PAIR_CTES + r""",
+r AS (SELECT src, dst, lines, lines / sum(lines) OVER (PARTITION BY src) AS share,
+             row_number() OVER (PARTITION BY src ORDER BY lines DESC, dst) AS rk FROM rel)
+SELECT src AS role_id, dst AS partner, lines, share, CAST(rk AS INT) AS rank FROM r WHERE rk <= 3
+"""
+
+# Reference SQL for the degree distribution per book, roles without partners included.
+DEGREE_DISTRIBUTION_SQL = _PAIR_CTES + r""",
+deg AS (SELECT src AS role_id, count(DISTINCT dst) AS d FROM rel GROUP BY src),
+every AS (SELECT DISTINCT role_id, book_id FROM role_names)
+SELECT book_id, CAST(coalesce(d, 0) AS INT) AS degree, count(*) AS roles FROM every LEFT JOIN deg USING (role_id) GROUP BY ALL
+"""
+
+# Reference SQL for the lead role of each file.
+FILE_LEAD_ROLE_SQL = _MENTION_CTES + r""",
+per_role AS (SELECT file_name, any_value(book_id) AS book_id, role_id, CAST(sum(n) AS BIGINT) AS mentions
+             FROM mentions GROUP BY file_name, role_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY mentions DESC, role_id) AS rk,
+             count(*) OVER (PARTITION BY file_name) AS roles FROM per_role)
+SELECT file_name, book_id, role_id, mentions, roles FROM r WHERE rk = 1
+"""
+
+# Reference SQL for the share of each book's lines naming a role.
+BOOK_ROLE_COVERAGE_SQL = _MENTION_CTES + r""",
+l AS (SELECT book_id, count(*) AS lines FROM lines GROUP BY book_id),
+m AS (SELECT book_id, count(DISTINCT line_id) AS lwr, count(DISTINCT role_id) AS seen FROM mentions GROUP BY book_id),
+listed AS (SELECT book_id, count(DISTINCT role_id) AS n FROM role_names GROUP BY book_id)
+SELECT b.book_id, b.title, coalesce(l.lines, 0) AS lines, coalesce(lwr, 0) AS lines_with_role,
+       CASE WHEN coalesce(l.lines, 0) > 0 THEN coalesce(lwr, 0) / l.lines END AS coverage,
+       coalesce(seen, 0) AS roles_seen, coalesce(listed.n, 0) AS roles_listed
+FROM books b LEFT JOIN l USING (book_id) LEFT JOIN m USING (book_id) LEFT JOIN listed USING (book_id)
+"""
+
+# Reference SQL for dictionary roles never mentioned in their book.
+UNMENTIONED_ROLES_SQL = _MENTION_CTES + r""",
+shared AS (SELECT DISTINCT f.role_id FROM forms f JOIN forms g
+           ON f.book_id = g.book_id AND f.form = g.form AND f.role_id <> g.role_id WHERE f.form <> '')
+SELECT r.role_id, r.book_id, """ + _TRIM_NAME + r""" AS name, r.role_id IN (SELECT role_id FROM shared) AS ambiguous
+FROM role_names r WHERE r.role_id NOT IN (SELECT role_id FROM mentions)
+"""
+
+# Reference SQL for ambiguous or badly trimmed dictionary forms.
+ALIAS_CONFLICTS_SQL = r"""
+WITH raw AS (SELECT book_id, role_id, name AS f FROM role_names
+             UNION ALL SELECT book_id, role_id, unnest(aliases) AS f FROM role_names),
+f AS (SELECT book_id, role_id, t AS form, t <> f AS untrimmed
+      FROM (SELECT *, regexp_replace(f, '^[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS t
+            FROM raw WHERE f IS NOT NULL))
+SELECT book_id, form, list(DISTINCT role_id ORDER BY role_id) AS roles, bool_or(untrimmed) AS untrimmed
+FROM f WHERE form <> '' GROUP BY ALL HAVING count(DISTINCT role_id) >= 2 OR bool_or(untrimmed)
+"""
+
+# Reference SQL for each role with its book (inner join) and distinct trimmed aliases.
+ROLE_BOOK_JOIN_SQL = r"""
+SELECT r.role_id, r.book_id, """ + _TRIM_NAME + r""" AS name, b.title, b.pen_name, r.faction,
+       CAST((SELECT count(DISTINCT regexp_replace(a, '^[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'))
+             FROM unnest(coalesce(r.aliases, [])) u(a)
+             WHERE regexp_replace(a, '^[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') <> '') AS INT) AS alias_count
+FROM role_names r JOIN books b USING (book_id)
+"""

@@ -239,3 +239,11 @@ WITH b AS (SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM lineitem
            WHERE l_orderkey IS NOT NULL AND l_partkey IS NOT NULL)
 SELECT x.p AS src, y.p AS dst, count(*) AS weight FROM b x JOIN b y ON x.o = y.o AND x.p < y.p GROUP BY ALL
 """
+
+# Reference SQL for the ten most frequent terms of each document source.
+SOURCE_TOP_TERMS_SQL = r"""
+WITH t AS (SELECT source, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS term FROM documents WHERE text IS NOT NULL),
+c AS (SELECT source, term, count(*) AS n FROM t GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY n DESC, term) AS rk FROM c)
+SELECT source, term, n, CAST(rk AS INT) AS rank FROM r WHERE rk <= 10
+"""
