@@ -167,12 +167,14 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     arrays are bounded.  Each oriented edge (u, v) closes |out(u) & out(v)|
     triangles, and every triangle is closed at exactly one of its edges.
     """
-    und = symmetric(edges)
+    # Both directions are read three times (degrees and the two orientation joins): write them once.
+    und = _static(symmetric(edges))
     degree = und.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).withColumnRenamed("src", "id")
     oriented = (und.join(degree.select(F.col("id").alias("src"), F.col("deg").alias("ds")), "src")
                 .join(degree.select(F.col("id").alias("dst"), F.col("deg").alias("dd")), "dst")
                 .filter((F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst"))))
                 .select("src", "dst"))
+    oriented = _static(oriented)
     out = oriented.groupBy("src").agg(F.collect_list("dst").alias("out"))
     closed = (oriented
               .join(out.select(F.col("src"), F.col("out").alias("out_u")), "src")

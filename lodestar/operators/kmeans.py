@@ -25,7 +25,19 @@ class KMeansResult:
     last_sse_per_cluster: list[float] = field(default_factory=list)
 
 
+# Up to this many dimensions the distance is written out term by term, which whole-stage
+# code generation compiles; longer vectors use array functions (interpreted, but one
+# expression however long the vector is).
+UNROLL_DIMS = 8
+
+
 def _dist2(vec: Column, centre: list[float]) -> Column:
+    if len(centre) <= UNROLL_DIMS:
+        total = None
+        for d, v in enumerate(centre):
+            term = (vec[d] - F.lit(float(v))) * (vec[d] - F.lit(float(v)))
+            total = term if total is None else total + term
+        return total
     c = F.array(*[F.lit(float(v)) for v in centre])
     return F.aggregate(F.zip_with(vec, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
 
@@ -52,22 +64,19 @@ def lloyd(points: DataFrame, initial: list[list[float]], rounds: int) -> KMeansR
     assigned = None
     for _ in range(rounds):
         assigned = assign(data, centres)
-        sums = (assigned.select("cluster", "dist2", F.posexplode("vec").alias("dim", "v"))
-                .groupBy("cluster", "dim").agg(F.sum("v").alias("s")))
-        stats = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("dist2").alias("sse"))
+        # One map-side-combined aggregation per round: k rows of (size, sse, per-dimension sums).
+        stats = assigned.groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("dist2").alias("sse"),
+            F.array(*[F.sum(F.col("vec")[d]) for d in range(dim)]).alias("s"))
         sizes = [0] * k
         per_cluster = [0.0] * k
-        for row in stats.collect():
-            sizes[row["cluster"]] = row["n"]
-            per_cluster[row["cluster"]] = row["sse"]
-        history.append(float(sum(per_cluster)))
         moved = [list(c) for c in centres]
-        for row in sums.collect():
+        for row in stats.collect():
             c = row["cluster"]
-            moved[c][row["dim"]] = row["s"] / sizes[c]
-        for c in range(k):
-            if sizes[c] == 0:
-                moved[c] = centres[c]
-        centres = [m[:dim] for m in moved]
+            sizes[c] = row["n"]
+            per_cluster[c] = row["sse"]
+            moved[c] = [v / row["n"] for v in row["s"]]
+        history.append(float(sum(per_cluster)))
+        centres = moved
     final = assigned.select("id", "cluster", "dist2")
     return KMeansResult(final, centres, sizes, history, per_cluster)
