@@ -34,8 +34,16 @@ def raw_news(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "stock_news")
 
 
-def latest_crawl(news: DataFrame) -> DataFrame:
-    """One row per news_id: its latest crawl (copies of a crawl are identical)."""
+def latest_crawl(news: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per news_id: its latest crawl (copies of a crawl are identical).
+
+    ``columns`` names the columns a job needs besides news_id and crawled_at.  The
+    latest row is picked by one aggregate over a struct of the carried columns, which
+    the optimizer cannot prune afterwards, so naming them keeps unused columns (the
+    long urls, say) out of the scan and the shuffle.
+    """
+    if columns is not None:
+        news = news.select("news_id", "crawled_at", *[c for c in columns if c not in ("news_id", "crawled_at")])
     return latest_per_key(news, ["news_id"], ["crawled_at"])
 
 
@@ -57,9 +65,13 @@ def with_listed_code(articles: DataFrame, stocks: DataFrame, how: str = "inner")
     return joined.withColumn("stock_code", F.when(valid, F.col("_code"))).drop("_code")
 
 
-def clean_articles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest crawl of each article whose cleaned code is a listed stock."""
-    return with_listed_code(latest_crawl(raw_news(spark, base_dir)), listed(spark, base_dir))
+def clean_articles(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest crawl of each article whose cleaned code is a listed stock.
+
+    ``columns``: the news columns the job needs (stock_code is always kept).
+    """
+    wanted = None if columns is None else ["stock_code", *[c for c in columns if c != "stock_code"]]
+    return with_listed_code(latest_crawl(raw_news(spark, base_dir), wanted), listed(spark, base_dir))
 
 
 # ---------------------------------------------------------------- lexicon
@@ -107,7 +119,7 @@ class Lexicon:
 def segmented(spark: SparkSession, base_dir: str, lex: Lexicon | None = None) -> DataFrame:
     """Latest crawl of every article with a non-null headline, plus its tokens."""
     lex = lex or Lexicon(read_table(spark, base_dir, "lexicon"))
-    articles = latest_crawl(raw_news(spark, base_dir)).filter(F.col("headline").isNotNull())
+    articles = latest_crawl(raw_news(spark, base_dir), ["headline"]).filter(F.col("headline").isNotNull())
     return articles.withColumn("tokens", lex.tokens(F.col("headline")))
 
 
@@ -170,7 +182,7 @@ def training_labels(labels: DataFrame, articles: DataFrame) -> DataFrame:
 def headline_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled examples: consolidated label, unanimity flag and non-stop tokens per article."""
     lex = Lexicon(read_table(spark, base_dir, "lexicon"))
-    articles = latest_crawl(raw_news(spark, base_dir))
+    articles = latest_crawl(raw_news(spark, base_dir), ["headline"])
     labels = training_labels(read_table(spark, base_dir, "headline_labels"), articles)
     toks = F.coalesce(lex.drop_stop(lex.tokens(F.col("headline"))), F.array().cast("array<string>"))
     return (labels.join(articles.select("news_id", "headline"), "news_id")
@@ -214,7 +226,7 @@ def headline_sentiment_bayes(spark: SparkSession, base_dir: str, out_dir: str |
 
 def _scored_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     lex = Lexicon(read_table(spark, base_dir, "lexicon"))
-    articles = clean_articles(spark, base_dir)
+    articles = clean_articles(spark, base_dir, ["headline", "published_at"])
     toks = F.coalesce(lex.tokens(F.col("headline")), F.array().cast("array<string>"))
     return with_sentiment(articles.withColumn("tokens", toks), lex)
 
@@ -249,14 +261,14 @@ def negative_news_alerts(spark: SparkSession, base_dir: str, threshold: int = -2
 
 def exchange_daily_news(spark: SparkSession, base_dir: str) -> DataFrame:
     """Articles and distinct stocks per exchange (from the stock list) and day."""
-    articles = clean_articles(spark, base_dir).filter(F.col("published_at").isNotNull())
+    articles = clean_articles(spark, base_dir, ["published_at"]).filter(F.col("published_at").isNotNull())
     return articles.groupBy("exchange", F.to_date("published_at").alias("day")).agg(
         F.count(F.lit(1)).alias("articles"), F.countDistinct("stock_code").alias("stocks"))
 
 
 def stock_mention_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct articles per listed stock, ranked by coverage (ties by code)."""
-    articles = clean_articles(spark, base_dir)
+    articles = clean_articles(spark, base_dir, [])
     counts = articles.groupBy("stock_code", "short_name").agg(F.count(F.lit(1)).alias("articles"))
     ranked = global_row_number(counts, [F.desc("articles"), F.asc("stock_code")], "rank")
     return ranked.select("stock_code", "short_name", "articles", F.col("rank").cast("int"))
@@ -264,7 +276,7 @@ def stock_mention_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def news_trending_stocks(spark: SparkSession, base_dir: str, hours: int = 6, k: int = 10) -> DataFrame:
     """Top k stocks by articles in every ``hours``-long window starting on a whole hour."""
-    articles = clean_articles(spark, base_dir).filter(F.col("published_at").isNotNull())
+    articles = clean_articles(spark, base_dir, ["published_at"]).filter(F.col("published_at").isNotNull())
     hour = F.date_trunc("hour", F.col("published_at"))
     shifted = articles.select("stock_code", hour.alias("_hour"),
                               F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_back"))
@@ -283,7 +295,7 @@ def news_stratified_sample(spark: SparkSession, base_dir: str, per_stock: int =
     smallest priorities of each stock form a uniform sample without replacement,
     independent of partitioning, so reruns pick the same rows.
     """
-    articles = clean_articles(spark, base_dir)
+    articles = clean_articles(spark, base_dir, ["headline"])
     keyed = articles.select("stock_code", "news_id", "headline",
                             F.xxhash64(F.lit(seed), F.col("news_id")).alias("_priority"))
     picked = top_k_per_group(keyed, ["stock_code"], [F.asc("_priority"), F.asc("news_id")], per_stock,
@@ -301,7 +313,7 @@ def stock_comention_pairs(spark: SparkSession, base_dir: str, min_articles: int
     stocks = listed(spark, base_dir).select("stock_code", trim_ws(F.col("short_name")).alias("name")) \
         .filter(F.col("name") != "")
     lengths = sorted(r["l"] for r in stocks.select(F.length("name").alias("l")).distinct().collect())
-    articles = latest_crawl(raw_news(spark, base_dir)).filter(F.col("headline").isNotNull()) \
+    articles = latest_crawl(raw_news(spark, base_dir), ["headline"]).filter(F.col("headline").isNotNull()) \
         .select("news_id", "headline")
     pieces = [F.expr(f"CASE WHEN length(headline) >= {size} THEN transform(sequence(1, length(headline) - {size} + 1),"
                      f" i -> substring(headline, i, {size})) ELSE array() END") for size in lengths]
@@ -319,8 +331,8 @@ def stock_comention_pairs(spark: SparkSession, base_dir: str, min_articles: int
 def news_global_sort(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """All dated articles numbered by (published_at, news_id), written as range-ordered files."""
     target = out_dir or work_dir(spark, "news_global_sort")
-    articles = latest_crawl(raw_news(spark, base_dir)).filter(F.col("published_at").isNotNull()) \
-        .select("news_id", "published_at", "stock_code")
+    articles = latest_crawl(raw_news(spark, base_dir), ["published_at", "stock_code"]) \
+        .filter(F.col("published_at").isNotNull()).select("news_id", "published_at", "stock_code")
     numbered = global_row_number(articles, [F.asc("published_at"), F.asc("news_id")], "seq")
     numbered.select("seq", "news_id", "published_at", "stock_code").write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("seq", "news_id", "published_at", "stock_code")
@@ -511,7 +523,7 @@ def headline_near_duplicates(spark: SparkSession, base_dir: str, threshold: floa
     pairs of different texts come from ``near_duplicate_texts`` and expand to
     every pair of their articles.
     """
-    articles = latest_crawl(raw_news(spark, base_dir)).filter(F.col("headline").isNotNull())
+    articles = latest_crawl(raw_news(spark, base_dir), ["headline"]).filter(F.col("headline").isNotNull())
     owners = articles.select("news_id", F.regexp_replace(F.col("headline"), WS_RUN, "").alias("text")) \
         .filter(F.length("text") >= 3)
     a, b = owners.alias("a"), owners.alias("b")
