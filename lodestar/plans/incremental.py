@@ -8,7 +8,8 @@ merge stopped half way is simply redone from the last committed version.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,13 +100,46 @@ def role_network_incremental(spark: SparkSession, base_dir: str, cutoff: str = C
 
 # ---------------------------------------------------------------- news upsert
 
+# A merge writes only its batch (a delta); every COMPACT_EVERY-th version folds the
+# deltas into a new full table, so a merge costs the batch, not the table, and a
+# reader never combines more than COMPACT_EVERY - 1 deltas with the last full table.
+COMPACT_EVERY = 16
+
+
+def stored_news(store: VersionedStore) -> DataFrame | None:
+    """The news table as of the store's latest version: last full table plus later deltas, latest crawl per id."""
+    last = store.latest()
+    if last is None:
+        return None
+    parts = []
+    version = last
+    while version >= 1:
+        if store.has("news", version):
+            parts.append(store.read("news", version))
+            break
+        parts.append(store.read("delta", version))
+        version -= 1
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    return latest_per_key(merged.select(*NEWS_COLUMNS), ["news_id"], ["crawled_at"])
+
+
 def upsert_latest(store: VersionedStore, batch: DataFrame, note: str) -> int:
-    """Merge ``batch`` into the stored news table: a row replaces the stored one only if crawled later."""
-    current = store.read("news")
-    rows = batch.select(*NEWS_COLUMNS)
-    merged = latest_per_key(rows if current is None else current.unionByName(rows), ["news_id"], ["crawled_at"])
+    """Merge ``batch`` into the stored news table: a row replaces the stored one only if crawled later.
+
+    Merging is by news_id on read (``stored_news``): the later crawl of an id wins
+    and identical copies collapse, so applying a batch twice or in another order
+    gives the same table.
+    """
     version = (store.latest() or 0) + 1
-    store.commit(version, {"news": merged}, note)
+    delta = latest_per_key(batch.select(*NEWS_COLUMNS), ["news_id"], ["crawled_at"])
+    if version % COMPACT_EVERY == 0:
+        current = stored_news(store)
+        full = delta if current is None else latest_per_key(current.unionByName(delta), ["news_id"], ["crawled_at"])
+        store.commit(version, {"news": full}, note)
+    else:
+        store.commit(version, {"delta": delta}, note)
     return version
 
 
@@ -116,19 +150,32 @@ def news_latest_upsert(spark: SparkSession, base_dir: str, out_dir: str | None =
     run resumes after it instead of applying a batch twice.
     """
     store = VersionedStore(spark, out_dir or work_dir(spark, "news_latest_upsert"))
-    news = raw_news(spark, base_dir).withColumn("_day", F.to_date("crawled_at"))
-    news = news.repartition("_day").persist(StorageLevel.MEMORY_AND_DISK)
-    days = [r["_day"] for r in news.select("_day").distinct().orderBy("_day").collect()]
+    news = read_table(spark, base_dir, "stock_news", spread_small=False)
+    # One row per crawl day: the batch list is as long as the calendar, not the data.
+    days = [r["_day"] for r in news.select(F.to_date("crawled_at").alias("_day")).distinct().orderBy("_day").collect()]
     last = store.latest()
     done = store.note(last) if last is not None else None
     for day in days:
         if done is not None and day.isoformat() <= done:
             continue
-        upsert_latest(store, news.filter(F.col("_day") == F.lit(day)), day.isoformat())
-    news.unpersist()
-    table = store.read("news")
+        # A range on crawled_at itself reaches the parquet scan, so a day's batch reads
+        # only the row groups whose crawl times overlap it.
+        start = F.lit(day.isoformat()).cast("timestamp_ntz")
+        end = F.lit((day + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+        upsert_latest(store, news.filter((F.col("crawled_at") >= start) & (F.col("crawled_at") < end)),
+                      day.isoformat())
+    table = stored_news(store)
     if table is None:
         return spark.createDataFrame([], raw_news(spark, base_dir).schema)
     return table.select(*NEWS_COLUMNS)
 
 
+
+
+# Reference SQL (DuckDB) for the upserted news table: the latest crawl of every news_id.
+NEWS_LATEST_SQL = r"""
+SELECT news_id, arg_max(stock_code, crawled_at) AS stock_code, arg_max(headline, crawled_at) AS headline,
+       arg_max(source, crawled_at) AS source, arg_max(url, crawled_at) AS url,
+       arg_max(published_at, crawled_at) AS published_at, max(crawled_at) AS crawled_at
+FROM stock_news GROUP BY news_id
+"""

@@ -49,20 +49,21 @@ GROWING = {"novel_lines", "stock_news", "documents", "lineitem", "orders", "even
            "cluster_points", "pages", "conversations"}
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema.
 
     A growing table whose files yield fewer scan tasks than the cluster has cores
     (a single large row group, say) is spread round-robin first, so per-row work
     is not confined to a few tasks; large inputs already scan in many tasks and
-    are left untouched.
+    are left untouched.  Jobs that read many small slices of a table (one batch
+    per day, say) pass ``spread_small=False``: a slice is too small to need it.
     """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(base_dir, name))
-    if name in GROWING:
+    if spread_small and name in GROWING:
         df = spread(df)
     return df
 

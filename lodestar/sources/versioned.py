@@ -48,6 +48,10 @@ class VersionedStore:
             return None
         return self.spark.read.parquet(f"{self._folder(version)}/{table}")
 
+    def has(self, table: str, version: int) -> bool:
+        """Whether committed ``version`` holds ``table``."""
+        return fs.exists(self.spark, f"{self._folder(version)}/{table}")
+
     def note(self, version: int) -> str | None:
         """The text stored with a committed version (for example the last batch applied)."""
         return fs.read_text(self.spark, f"{self._folder(version)}/{MARKER}")

@@ -68,6 +68,20 @@ def test_upsert_is_order_independent(spark, scratch):
         I.upsert_latest(forward, rows(batch), "")
     for batch in (b, a):
         I.upsert_latest(backward, rows(batch), "")
-    got = {r["news_id"]: r["headline"] for r in forward.read("news").collect()}
+    got = {r["news_id"]: r["headline"] for r in I.stored_news(forward).collect()}
     assert got == {1: "a2", 2: "b1", 3: "c1"}
-    assert _same(forward.read("news"), backward.read("news"))
+    assert _same(I.stored_news(forward), I.stored_news(backward))
+
+
+def test_upsert_compacts_without_changing_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(I, "COMPACT_EVERY", 2)
+    cols = "news_id long, stock_code string, headline string, source string, url string, " \
+           "published_at timestamp_ntz, crawled_at timestamp_ntz"
+    store = VersionedStore(spark, f"{scratch}/c")
+    for day, (nid, head) in enumerate([(1, "x"), (2, "y"), (1, "z"), (3, "w"), (2, "v")], start=1):
+        batch = spark.createDataFrame([(nid, "600000", head, "s", "u", None, None)], cols).withColumn(
+            "crawled_at", F.lit(f"2026-01-{day:02d} 00:00:00").cast("timestamp_ntz"))
+        I.upsert_latest(store, batch, str(day))
+    assert store.has("news", 2) and store.has("news", 4) and not store.has("news", 5)
+    got = {r["news_id"]: r["headline"] for r in I.stored_news(store).collect()}
+    assert got == {1: "z", 2: "v", 3: "w"}
