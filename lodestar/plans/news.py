@@ -240,6 +240,37 @@ def daily_stock_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily
 
 
+def weekly_momentum(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Rolling ``days``-day mean score per stock and its change against the ``days`` before.
+
+    ``daily``: (stock_code, day, articles, score_sum).  Means are per article over
+    the calendar days [day - days + 1, day] and [day - 2 * days + 1, day - days];
+    a window without articles has a null mean.  After the daily aggregation a
+    stock has at most one row per calendar day, so its window partition is
+    bounded by the calendar, however many articles the stock has.
+    """
+    t = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    cur = Window.partitionBy("stock_code").orderBy(t).rangeBetween(-(days - 1), 0)
+    prev = Window.partitionBy("stock_code").orderBy(t).rangeBetween(-(2 * days - 1), -days)
+    rolled = daily.select(
+        "stock_code", "day", "articles",
+        (F.sum("score_sum").over(cur) / F.sum("articles").over(cur)).alias("mean_7d"),
+        (F.sum("score_sum").over(prev) / F.sum("articles").over(prev)).alias("prev_mean_7d"))
+    return rolled.withColumn("change", F.col("mean_7d") - F.col("prev_mean_7d"))
+
+
+def stock_sentiment_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day rolling mean of lexicon sentiment per stock, with the change against the week before.
+
+    Articles as in the daily sentiment report (latest crawl, listed code, headline
+    and publication time present); days are calendar dates of publication.
+    """
+    scored = _scored_clean(spark, base_dir).filter(F.col("headline").isNotNull() & F.col("published_at").isNotNull())
+    daily = scored.groupBy("stock_code", F.to_date("published_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("articles"), F.sum("score").cast("long").alias("score_sum"))
+    return weekly_momentum(daily)
+
+
 def industry_news_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stocks covered, articles and mean score per industry and month."""
     scored = _scored_clean(spark, base_dir).filter(F.col("published_at").isNotNull())

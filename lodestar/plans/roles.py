@@ -204,6 +204,21 @@ def role_label_propagation(spark: SparkSession, base_dir: str, max_rounds: int =
                     "community_size"))
 
 
+def role_mention_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mentions of each role file by file in reading order, with a running total.
+
+    Files of a book are read in file-name order (volume, then chapter).  The
+    running total is a window over one role's files, which the number of files of
+    its book bounds, so a much-mentioned role does not make a large window.
+    """
+    m = _mentions(spark, base_dir)
+    per_file = m.groupBy("book_id", "role_id", "file_name").agg(
+        F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("lines"))
+    reading = Window.partitionBy("role_id").orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0)
+    return per_file.select("book_id", "role_id", "file_name", "mentions", "lines",
+                           F.sum("mentions").over(reading).alias("cumulative_mentions"))
+
+
 def role_graph_components(spark: SparkSession, base_dir: str, min_lines: int = 2) -> DataFrame:
     """Connected components of the co-occurrence graph restricted to pairs with >= min_lines lines."""
     pairs = _pairs(spark, base_dir).filter(F.col("lines") >= min_lines)
@@ -507,3 +522,13 @@ SELECT r.role_id, r.book_id, """ + _TRIM_NAME + r""" AS name, b.title, b.pen_nam
              WHERE regexp_replace(a, '^[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') <> '') AS INT) AS alias_count
 FROM role_names r JOIN books b USING (book_id)
 """
+
+# Reference SQL for each role's mentions per file in reading order.
+MENTION_TIMELINE_SQL = _MENTION_CTES + r""",
+per_file AS (SELECT book_id, role_id, file_name, CAST(sum(n) AS BIGINT) AS mentions, count(*) AS lines
+             FROM mentions GROUP BY ALL)
+SELECT book_id, role_id, file_name, mentions, lines,
+       CAST(sum(mentions) OVER (PARTITION BY role_id ORDER BY file_name
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_mentions
+FROM per_file
+"""

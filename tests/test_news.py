@@ -1,5 +1,7 @@
 import itertools
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lodestar.plans import news as N
@@ -77,3 +79,30 @@ def test_latest_crawl_and_ingest_quarantine(spark):
     assert [(r["news_id"], r["stock_code"], r["headline"], r["crawls"]) for r in g] == [(1, "600000", "新标题", 2)]
     assert {(r["news_id"], r["reason"]) for r in bad.collect()} == {
         (2, "invalid_code"), (3, "empty_headline"), (4, "null_code")}
+
+
+def test_weekly_momentum_matches_day_by_day_sums(spark):
+    import datetime as dt
+
+    from lodestar.plans.news import weekly_momentum
+
+    day = dt.date(2026, 1, 1)
+    # (stock, day offset, articles, score sum): gaps, a lone day and a stock with one row.
+    rows = [("600000", 0, 2, 3), ("600000", 1, 1, -1), ("600000", 6, 3, 0), ("600000", 7, 1, 4),
+            ("600000", 13, 2, -2), ("600000", 30, 1, 1), ("000001", 3, 4, -4)]
+    daily = spark.createDataFrame([(s, day + dt.timedelta(days=o), a, t) for s, o, a, t in rows],
+                                  "stock_code string, day date, articles long, score_sum long")
+    got = {(r["stock_code"], r["day"]): (r["mean_7d"], r["prev_mean_7d"], r["change"])
+           for r in weekly_momentum(daily).collect()}
+
+    def mean(stock, lo, hi):
+        picked = [(a, t) for s, o, a, t in rows if s == stock and lo <= o <= hi]
+        n = sum(a for a, _ in picked)
+        return sum(t for _, t in picked) / n if n else None
+
+    assert len(got) == len(rows)
+    for s, o, _, _ in rows:
+        cur, prev = mean(s, o - 6, o), mean(s, o - 13, o - 7)
+        want = (cur, prev, None if prev is None else cur - prev)
+        for g, w in zip(got[(s, day + dt.timedelta(days=o))], want):
+            assert g == w if w is None else g == pytest.approx(w)
