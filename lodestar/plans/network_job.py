@@ -38,8 +38,8 @@ def run_role_network(spark: SparkSession, lines: DataFrame, roles: DataFrame, bo
     if not fs.exists(spark, f"{out_dir}/quarantine/_SUCCESS"):
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     clean = _stage(spark, f"{out_dir}/lines", lambda: good)
-    staged = clean.select("line_id", "book_id", "file_name", F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
-                          "text")
+    staged = clean.select("line_id", "book_id", "file_name", "line_no",
+                          F.lit(None).cast("timestamp_ntz").alias("loaded_at"), "text")
     mentions = _stage(spark, f"{out_dir}/mentions",
                       lambda: line_mentions(staged, roles).select("line_id", "book_id", "role_id", "n"))
     edges = _stage(spark, f"{out_dir}/edges", lambda: relation_graph(cooccurrence(mentions)))

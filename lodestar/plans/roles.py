@@ -45,7 +45,7 @@ def unique_forms(roles: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- mentions
 
 def line_mentions(lines: DataFrame, roles: DataFrame) -> DataFrame:
-    """(line_id, book_id, file_name, loaded_at, role_id, n) for every mentioned role of a line.
+    """(line_id, book_id, file_name, line_no, loaded_at, role_id, n) for every mentioned role of a line.
 
     Tokens of every raw row are looked up in the broadcast form table (a hash
     join inside the scan stage).  Copies of a line are removed on the hits, not
@@ -55,12 +55,12 @@ def line_mentions(lines: DataFrame, roles: DataFrame) -> DataFrame:
     rather than the size of the corpus.
     """
     forms = bounded_broadcast(unique_forms(roles))
-    rows = lines.select("line_id", "book_id", "file_name", "loaded_at", "text",
+    rows = lines.select("line_id", "book_id", "file_name", "line_no", "loaded_at", "text",
                         F.monotonically_increasing_id().alias("_row"))
-    tokens = rows.select("line_id", "book_id", "file_name", "loaded_at", "_row",
+    tokens = rows.select("line_id", "book_id", "file_name", "line_no", "loaded_at", "_row",
                          F.explode(ws_tokens(F.col("text"))).alias("form"))
     hits = tokens.join(forms, ["book_id", "form"])
-    keys = ["line_id", "book_id", "file_name", "loaded_at", "role_id"]
+    keys = ["line_id", "book_id", "file_name", "line_no", "loaded_at", "role_id"]
     per_row = hits.groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("n"))
     return per_row.groupBy(*keys).agg(F.max("n").alias("n"))
 
@@ -204,6 +204,26 @@ def role_label_propagation(spark: SparkSession, base_dir: str, max_rounds: int =
                     "community_size"))
 
 
+def role_pair_first_meeting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each co-occurring role pair first appears together, in reading order.
+
+    Reading order is file name, then line number, then line id.  The first line is
+    a min-of-struct aggregate, combined map-side, so a pair met on a third of all
+    lines still sends one partial row per task, not its lines, to the reducer.
+    """
+    m = _mentions(spark, base_dir).select("line_id", "book_id", "file_name", "line_no", "role_id")
+    pairs = (m.alias("a").join(m.alias("b"), (F.col("a.line_id") == F.col("b.line_id"))
+                               & (F.col("a.role_id") < F.col("b.role_id")))
+             .select(F.col("a.role_id").alias("role_a"), F.col("b.role_id").alias("role_b"),
+                     F.col("a.book_id").alias("book_id"),
+                     F.struct(F.col("a.file_name").alias("file_name"), F.col("a.line_no").alias("line_no"),
+                              F.col("a.line_id").alias("line_id")).alias("at")))
+    first = pairs.groupBy("role_a", "role_b", "book_id").agg(F.min("at").alias("first"),
+                                                             F.count(F.lit(1)).alias("lines"))
+    return first.select("role_a", "role_b", "book_id", F.col("first.file_name").alias("file_name"),
+                        F.col("first.line_no").alias("line_no"), F.col("first.line_id").alias("line_id"), "lines")
+
+
 def role_mention_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mentions of each role file by file in reading order, with a running total.
 
@@ -417,11 +437,12 @@ WITH forms AS (
   WHERE f IS NOT NULL),
 uniq AS (SELECT book_id, form, min(role_id) AS role_id FROM forms WHERE form <> ''
          GROUP BY book_id, form HAVING count(DISTINCT role_id) = 1),
-lines AS (SELECT line_id, any_value(book_id) AS book_id, any_value(file_name) AS file_name, any_value(text) AS text
+lines AS (SELECT line_id, any_value(book_id) AS book_id, any_value(file_name) AS file_name,
+                 any_value(line_no) AS line_no, any_value(text) AS text
           FROM novel_lines GROUP BY line_id),
-toks AS (SELECT line_id, book_id, file_name, unnest(regexp_split_to_array(text, '[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS form
+toks AS (SELECT line_id, book_id, file_name, line_no, unnest(regexp_split_to_array(text, '[\t\n\x0b\x0c\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS form
          FROM lines WHERE text IS NOT NULL),
-mentions AS (SELECT line_id, toks.book_id AS book_id, file_name, role_id, count(*) AS n
+mentions AS (SELECT line_id, toks.book_id AS book_id, file_name, line_no, role_id, count(*) AS n
              FROM toks JOIN uniq ON toks.book_id = uniq.book_id AND toks.form = uniq.form GROUP BY ALL)
 """
 
@@ -532,3 +553,12 @@ SELECT book_id, role_id, file_name, mentions, lines,
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_mentions
 FROM per_file
 """
+
+# Reference SQL for the first shared line of every role pair in reading order.
+PAIR_FIRST_MEETING_SQL = _MENTION_CTES + r"""
+SELECT a.role_id AS role_a, b.role_id AS role_b, a.book_id AS book_id,
+       arg_min(a.file_name, (a.file_name, a.line_no, a.line_id)) AS file_name,
+       arg_min(a.line_no, (a.file_name, a.line_no, a.line_id)) AS line_no,
+       arg_min(a.line_id, (a.file_name, a.line_no, a.line_id)) AS line_id, count(*) AS lines
+FROM mentions a JOIN mentions b ON a.line_id = b.line_id AND a.role_id < b.role_id GROUP BY ALL
+"""
