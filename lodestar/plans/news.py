@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from ..functions.codes import clean_code, is_six_digits
 from ..functions.dictionary import MAX_TRIE_WORDS, fmm_pattern, trie_pattern
 from ..functions.text import trim_ws, WS_RUN
+from ..operators import graph
 from ..operators import naive_bayes as nb
 from ..operators.dedupe import latest_per_key
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import global_row_number, top_k_per_group
 from ..operators.text_stats import tfidf
-from ..session import work_dir
+from ..session import materialise, work_dir
 from ..sources.tables import read_table
 
 NEWS_COLUMNS = ["news_id", "stock_code", "headline", "source", "url", "published_at", "crawled_at"]
@@ -530,7 +531,10 @@ def near_duplicate_texts(sets: DataFrame, threshold: float = 0.8, bands: int = 2
     k = bands * rows
     signature = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                             lambda i: F.array_min(F.transform("shingles", lambda g: F.xxhash64(i, g))))
-    signed = sets.select("text", signature.alias("sig"))
+    # The texts and their signatures are read by both sides of the band join and by
+    # the verification: write them once instead of recomputing the hashes per read.
+    sets = materialise(sets)
+    signed = materialise(sets.select("text", signature.alias("sig")))
     keyed = signed.select("text", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(b.alias("band"), F.xxhash64(b, F.slice("sig", b * rows + 1, rows)).alias("key"))))
@@ -569,6 +573,28 @@ def headline_near_duplicates(spark: SparkSession, base_dir: str, threshold: floa
     return same.unionByName(expanded)
 
 
+def duplicate_clusters(pairs: DataFrame) -> DataFrame:
+    """(news_id, cluster, size): connected groups of near-duplicate pairs (news_a, news_b).
+
+    The cluster is labelled by its smallest news_id, which is the group's
+    representative.  Components are found by distributed label propagation with
+    pointer jumping, so a large group never gathers in one task.
+    """
+    labels = graph.connected_components(pairs.select(F.col("news_a").alias("src"), F.col("news_b").alias("dst")))
+    sized = labels.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("label")))
+    return sized.select(F.col("id").alias("news_id"), F.col("label").alias("cluster"), "size")
+
+
+def headline_duplicate_clusters(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Groups of articles linked by near-duplicate headlines, each with its representative.
+
+    Links are the pairs of ``headline_near_duplicates``; every article with at least
+    one near duplicate gets one row.  Keeping only rows with news_id = cluster gives
+    one article per group for a de-duplicated labelling queue.
+    """
+    return duplicate_clusters(headline_near_duplicates(spark, base_dir, threshold))
+
+
 # Reference SQL (DuckDB) for the news table as of 2026-04-01.
 SNAPSHOT_SQL = r"""
 SELECT news_id, arg_max(stock_code, crawled_at) AS stock_code, arg_max(headline, crawled_at) AS headline,

@@ -106,3 +106,25 @@ def test_weekly_momentum_matches_day_by_day_sums(spark):
         want = (cur, prev, None if prev is None else cur - prev)
         for g, w in zip(got[(s, day + dt.timedelta(days=o))], want):
             assert g == w if w is None else g == pytest.approx(w)
+
+
+def test_duplicate_clusters_match_union_find(spark):
+    pairs = [(1, 2), (2, 3), (10, 11), (5, 20), (20, 7), (3, 1)]
+    df = spark.createDataFrame([(a, b, 0.9) for a, b in pairs], "news_a long, news_b long, similarity double")
+    got = {r["news_id"]: (r["cluster"], r["size"]) for r in N.duplicate_clusters(df).collect()}
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for v in parent:
+        members.setdefault(find(v), []).append(v)
+    want = {v: (root, len(vs)) for root, vs in members.items() for v in vs}
+    assert got == want
