@@ -133,7 +133,9 @@ def upsert_latest(store: VersionedStore, batch: DataFrame, note: str) -> int:
     gives the same table.
     """
     version = (store.latest() or 0) + 1
-    delta = latest_per_key(batch.select(*NEWS_COLUMNS), ["news_id"], ["crawled_at"])
+    # The batch is stored as it came: readers and compactions pick the latest crawl
+    # per id anyway, so a delta needs no shuffle of its own.
+    delta = batch.select(*NEWS_COLUMNS)
     if version % COMPACT_EVERY == 0:
         current = stored_news(store)
         full = delta if current is None else latest_per_key(current.unionByName(delta), ["news_id"], ["crawled_at"])
