@@ -150,7 +150,9 @@ def headline_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def headline_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF of every non-stop word in every headline, articles being the documents."""
     lex = Lexicon(read_table(spark, base_dir, "lexicon"))
-    seg = segmented(spark, base_dir, lex).select("news_id", lex.drop_stop(F.col("tokens")).alias("tokens"))
+    # Segmenting is the costly step and the tokens are read three times (article count,
+    # document frequencies, postings): write them once.
+    seg = materialise(segmented(spark, base_dir, lex).select("news_id", lex.drop_stop(F.col("tokens")).alias("tokens")))
     n_articles = seg.count()
     postings = (seg.select("news_id", F.explode("tokens").alias("word"))
                 .groupBy("news_id", "word").agg(F.count(F.lit(1)).alias("tf")))
@@ -200,7 +202,8 @@ def headline_sentiment_bayes(spark: SparkSession, base_dir: str, out_dir: str |
     """
     target = out_dir or work_dir(spark, "headline_sentiment_bayes")
     lex = Lexicon(read_table(spark, base_dir, "lexicon"))
-    seg = segmented(spark, base_dir, lex).select("news_id", lex.drop_stop(F.col("tokens")).alias("tokens"))
+    # Tokens feed training, the held-out check and scoring: segment once.
+    seg = materialise(segmented(spark, base_dir, lex).select("news_id", lex.drop_stop(F.col("tokens")).alias("tokens")))
     labels_raw = read_table(spark, base_dir, "headline_labels")
     labels = labels_raw.groupBy("news_id").agg(F.max(F.struct("labeled_at", "label")).alias("_l")) \
         .select("news_id", F.col("_l.label").cast("int").alias("label"))
