@@ -75,6 +75,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame, rounds: int, damping: float
                                F.lit(0.0).alias("_c")))
     state = members.select("id", (F.lit(1.0) / F.col("_n")).alias("score"))
     links = _static(edges.select("src", "dst", "weight"), "src")
+    cached: list[DataFrame] = []
     for rnd in range(1, rounds + 1):
         flow = (links.join(state.select(F.col("id").alias("src"), "score"), "src")
                 .select(F.col("dst").alias("id"), F.lit(None).cast("double").alias("teleport"),
@@ -83,6 +84,13 @@ def pagerank(edges: DataFrame, vertices: DataFrame, rounds: int, damping: float
                                                           F.sum("_c").alias("_in"))
         state = _cut(summed.select("id", (F.col("teleport") + F.lit(damping) * F.col("_in")).alias("score")), rnd,
                      CHECKPOINT_EVERY)
+        if rnd % CHECKPOINT_EVERY == 0:
+            # The checkpoint now holds the state; the rounds cached since the last one are no longer read.
+            for df in cached:
+                df.unpersist()
+            cached = []
+        else:
+            cached.append(state)
     return state.join(vertices, "id").select("id", "group", "score")
 
 
