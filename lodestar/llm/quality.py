@@ -113,6 +113,13 @@ def train(texts: list[np.ndarray], labels: list[int], rounds: int = ROUNDS) -> L
     return LineField(weights[:-4], weights[-4:].reshape(2, 2))
 
 
+def document_scores(field: LineField, texts: list[str | None]) -> np.ndarray:
+    """Length-weighted share of good lines of each text, from 0 to 1."""
+    lines = [line_features(t) for t in texts]
+    good, _ = field.marginals([with_neighbours(f) for f, _ in lines])
+    return np.clip(np.round([float(g @ n / n.sum()) for g, (_, n) in zip(good, lines)], 9), 0, 1)
+
+
 def is_held_out(doc_id: str = "doc_id"):
     """Documents kept out of training: those whose id, as text, has a CRC-32 of 1 modulo 3.  A null id is not one."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
@@ -150,9 +157,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUME
     def score(batches):
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                lines = [line_features(t) for t in batch.column(2).slice(at, 1000).to_pylist()]
-                good, _ = field.marginals([with_neighbours(f) for f, _ in lines])
-                value = np.clip([float(g @ n / n.sum()) for g, (_, n) in zip(good, lines)], 0, 1)
+                value = document_scores(field, batch.column(2).slice(at, 1000).to_pylist())
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(at, 1000), batch.column(1).slice(at, 1000), pa.array(value),
                     pa.array((value >= 0.5).astype(np.int32))], names=["doc_id", "held_out", "score", "predicted"])
@@ -169,8 +174,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
             for at in range(0, len(batch), 1000):
-                lines = [line_features(t) for t in texts[at:at + 1000]]
-                good, _ = field.marginals([with_neighbours(f) for f, _ in lines])
-                yield batch.slice(at, 1000).filter(pa.array([bool(g @ n / n.sum() >= 0.5) for g, (_, n) in zip(good, lines)]))
+                yield batch.slice(at, 1000).filter(pa.array(document_scores(field, texts[at:at + 1000]) >= 0.5))
 
     return docs.mapInArrow(keep, docs.schema)
