@@ -52,7 +52,7 @@ def novel_word_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
         "line_id", F.filter(F.split(F.coalesce("text", F.lit("")), WS_RUN), lambda t: t != "").alias("given"))
     joined = seg.join(original, "line_id")
     return joined.select("line_id", "book_id", "tokens", F.size("tokens").alias("n_tokens"),
-                         F.size(F.array_intersect("tokens", "given")).alias("agreeing"))
+                         F.size(F.filter("tokens", lambda t: F.array_contains("given", t))).alias("agreeing"))
 
 
 def role_name_discovery(spark: SparkSession, base_dir: str, min_count: int = 3, min_lines: int = 2) -> DataFrame:

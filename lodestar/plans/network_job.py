@@ -22,7 +22,7 @@ from ..sources import fs
 from ..sources.tables import read_table
 from .corpus import raw_lines
 from .novel import line_ingest
-from .roles import cooccurrence, line_mentions, relation_graph
+from .roles import cooccurrence, line_mentions, relation_graph, rank_score
 
 
 def _stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -60,7 +60,7 @@ def run_role_network(spark: SparkSession, lines: DataFrame, roles: DataFrame, bo
     names = roles.select("role_id", "book_id", trim_ws(F.col("name")).alias("name"))
     report = (pagerank.join(community, "role_id").join(totals, "role_id").join(names, "role_id")
               .join(books.select("book_id", "title"), "book_id", "left"))
-    report = global_row_number(report, [F.desc("score"), F.asc("role_id")], "rank")
+    report = global_row_number(report, [F.desc(rank_score()), F.asc("role_id")], "rank")
     return report.select(F.col("role_id").cast("int"), F.col("book_id").cast("int"), "title", "name", "mentions",
                          "score", F.col("rank").cast("int"), F.col("community").cast("int"))
 

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.times import epoch_micros, hour_start
 from ..functions.codes import clean_code, is_six_digits
 from ..functions.dictionary import MAX_TRIE_WORDS, fmm_pattern, trie_pattern
 from ..functions.text import trim_ws, WS_RUN
@@ -312,10 +313,10 @@ def stock_mention_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def news_trending_stocks(spark: SparkSession, base_dir: str, hours: int = 6, k: int = 10) -> DataFrame:
     """Top k stocks by articles in every ``hours``-long window starting on a whole hour."""
     articles = clean_articles(spark, base_dir, ["published_at"]).filter(F.col("published_at").isNotNull())
-    hour = F.date_trunc("hour", F.col("published_at"))
+    hour = hour_start(F.col("published_at"))
     shifted = articles.select("stock_code", hour.alias("_hour"),
                               F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_back"))
-    windows = shifted.select("stock_code", F.timestamp_add("HOUR", -F.col("_back"), F.col("_hour")).alias("window_start"))
+    windows = shifted.select("stock_code", (F.col("_hour") - F.make_dt_interval(F.lit(0), F.col("_back"))).alias("window_start"))
     counts = windows.groupBy("window_start", "stock_code").agg(F.count(F.lit(1)).alias("articles"))
     top = top_k_per_group(counts, ["window_start"], [F.desc("articles"), F.asc("stock_code")], k,
                           salt_cols=["stock_code"])
@@ -413,8 +414,7 @@ def publication_delay_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         "news_id", F.col("_first.crawled_at").alias("first_crawl"), F.col("_first.source").alias("source"),
         F.coalesce(F.col("_first.published_at"), F.col("_dated.published_at")).alias("published_at"))
     art = art.filter(F.col("published_at").isNotNull())
-    delay = (F.unix_micros(F.col("first_crawl").cast("timestamp")) -
-             F.unix_micros(F.col("published_at").cast("timestamp"))) / F.lit(1_000_000)
+    delay = (epoch_micros(F.col("first_crawl")) - epoch_micros(F.col("published_at"))) / F.lit(1_000_000)
     art = art.withColumn("delay", delay)
     return art.groupBy("source", F.trunc(F.to_date("published_at"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("articles"), F.avg("delay").alias("mean_delay_s"),

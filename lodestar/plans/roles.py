@@ -160,7 +160,7 @@ def _node_books(pairs: DataFrame) -> DataFrame:
             .unionByName(pairs.select(F.col("role_b").alias("id"), "book_id")).distinct())
 
 
-def _rank_score():
+def rank_score():
     """PageRank score as used for ranking: rounded to 12 places.
 
     Roles in symmetric positions have mathematically equal scores, but sums taken in
@@ -176,7 +176,7 @@ def role_pagerank(spark: SparkSession, base_dir: str, rounds: int = 20, damping:
     nodes = _node_books(pairs)
     scores = graph.pagerank(relation_graph(pairs), nodes.select("id", F.lit(0).alias("group")), rounds, damping)
     scored = scores.join(nodes, "id").select(F.col("id").alias("role_id"), "book_id", "score")
-    ranked = global_row_number(scored, [F.desc(_rank_score()), F.asc("role_id")], "rank")
+    ranked = global_row_number(scored, [F.desc(rank_score()), F.asc("role_id")], "rank")
     return ranked.select("role_id", "book_id", "score", F.col("rank").cast("int"))
 
 
@@ -188,7 +188,7 @@ def role_pagerank_per_book(spark: SparkSession, base_dir: str, rounds: int = 20,
     scores = graph.pagerank(relation_graph(pairs), nodes.select("id", F.col("book_id").alias("group")),
                             rounds, damping)
     ranked = scores.withColumn("rank", F.row_number().over(
-        Window.partitionBy("group").orderBy(F.desc(_rank_score()), F.asc("id"))))
+        Window.partitionBy("group").orderBy(F.desc(rank_score()), F.asc("id"))))
     return ranked.select(F.col("group").alias("book_id"), F.col("id").alias("role_id"), "score",
                          F.col("rank").cast("int"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.times import epoch_micros, hour_start
 from ..functions.codes import clean_code, is_six_digits
 from ..functions.text import trim_ws
 from ..operators.dedupe import latest_per_key
@@ -84,7 +85,7 @@ def ingest_news_stream(spark: SparkSession, stream: DataFrame, stocks: DataFrame
 # ---------------------------------------------------------------- hourly counts
 
 
-def flag_late(batch: DataFrame, prior_max, lateness_s: int, tz: str) -> DataFrame:
+def flag_late(batch: DataFrame, prior_max, lateness_s: int) -> DataFrame:
     """Add ``late``: published more than ``lateness_s`` before the largest publication time
     among rows crawled earlier (earlier micro-batches give ``prior_max``).
 
@@ -92,8 +93,8 @@ def flag_late(batch: DataFrame, prior_max, lateness_s: int, tz: str) -> DataFram
     over crawl hours and a windowed maximum within each hour, so no step orders the
     whole micro-batch in one task.
     """
-    crawl = F.unix_micros(F.to_utc_timestamp(F.col("crawled_at").cast("timestamp"), tz))
-    rows = batch.withColumn("_hour", F.date_trunc("hour", F.col("crawled_at"))).withColumn("_crawl", crawl)
+    rows = (batch.withColumn("_hour", hour_start(F.col("crawled_at")))
+            .withColumn("_crawl", epoch_micros(F.col("crawled_at"))))
     hours = rows.groupBy("_hour").agg(F.max("published_at").alias("_hmax"))
     hours = hours.withColumn("_before_hour", F.max("_hmax").over(
         Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))).drop("_hmax")
@@ -106,21 +107,33 @@ def flag_late(batch: DataFrame, prior_max, lateness_s: int, tz: str) -> DataFram
     return rows.withColumn("late", late).drop("_hour", "_crawl", "_before_hour", "_within")
 
 
-def _hourly_merge(lateness_s: int, tz: str):
+def first_arrivals(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The earliest crawl of every article of ``batch`` whose id is not in ``seen`` (news_id)."""
+    earliest = batch.groupBy("news_id").agg(F.min(F.struct("crawled_at", *[c for c in NEWS_COLUMNS if c != "crawled_at"]))
+                                            .alias("_first")).select("_first.*").select(*NEWS_COLUMNS)
+    return earliest if seen is None else earliest.join(seen, "news_id", "left_anti")
+
+
+def _hourly_merge(store: VersionedStore, lateness_s: int):
     def merge(batch: DataFrame, previous, batch_id: int) -> dict[str, DataFrame]:
         spark = batch.sparkSession
         prior = previous["high_water"].first()["max_published"] if previous is not None else None
-        flagged = flag_late(batch, prior, lateness_s, tz).persist()
+        # Every version holds the ids that its micro-batch added.
+        versions = [v for v in store.versions() if store.has("seen", v)]
+        seen = None
+        for version in versions:
+            ids = store.read("seen", version)
+            seen = ids if seen is None else seen.unionByName(ids)
+        flagged = flag_late(first_arrivals(batch, seen), prior, lateness_s).persist()
         on_time = flagged.filter(~F.col("late"))
-        added = on_time.groupBy("stock_code", F.date_trunc("hour", "published_at").cast("timestamp_ntz")
-                                .alias("hour")).agg(F.count(F.lit(1)).alias("articles"))
+        added = on_time.groupBy("stock_code", hour_start(F.col("published_at")).alias("hour")).agg(F.count(F.lit(1)).alias("articles"))
         counts = added if previous is None else previous["counts"].unionByName(added) \
             .groupBy("stock_code", "hour").agg(F.sum("articles").alias("articles"))
         top = flagged.agg(F.max("published_at").alias("m")).first()["m"]
         high = max([v for v in (prior, top) if v is not None], default=None)
         water = spark.createDataFrame([(high,)], "max_published TIMESTAMP_NTZ")
         late = flagged.filter(F.col("late")).select(*NEWS_COLUMNS)
-        return {"counts": counts, "high_water": water, "late": late}
+        return {"counts": counts, "high_water": water, "late": late, "seen": flagged.select("news_id")}
     return merge
 
 
@@ -129,21 +142,19 @@ def hourly_counts_stream(spark: SparkSession, stream: DataFrame, stocks: DataFra
     """Articles per stock and publication hour over a crawl-ordered stream; returns the count table.
 
     Rows without a publication time or a listed code are ignored.  A news_id
-    counts once, at its first arrival (Spark's checkpointed streaming
-    deduplication).  A row is late, and goes to the side table instead of the
+    counts once, at its first arrival: the earliest crawl of the first
+    micro-batch that holds it.  A row is late, and goes to the side table instead of the
     counts, when it was published more than ``lateness_s`` before the largest
     publication time among rows crawled before it; the rule is evaluated exactly,
     so the result does not depend on how the stream is cut into micro-batches.
     Counts, the high-water mark and the late rows are committed together as
     the version of the micro-batch, so a restart neither loses nor double counts.
     """
-    tz = spark.conf.get("spark.sql.session.timeZone")
     valid = _with_valid_code(stream, stocks).filter(F.col("_valid") & F.col("published_at").isNotNull()) \
         .withColumn("stock_code", F.col("_code")).select(*NEWS_COLUMNS)
-    first = valid.dropDuplicates(["news_id"])
     store = VersionedStore(spark, f"{out_dir}/counts")
-    run_until_done(first.writeStream.outputMode("append")
-                   .foreachBatch(versioned_batch_writer(store, _hourly_merge(lateness_s, tz), ["counts", "high_water"]))
+    run_until_done(valid.writeStream.outputMode("append")
+                   .foreachBatch(versioned_batch_writer(store, _hourly_merge(store, lateness_s), ["counts", "high_water"]))
                    .option("checkpointLocation", f"{out_dir}/checkpoint"))
     table = store.read("counts")
     if table is None:

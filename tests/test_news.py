@@ -128,3 +128,17 @@ def test_duplicate_clusters_match_union_find(spark):
         members.setdefault(find(v), []).append(v)
     want = {v: (root, len(vs)) for root, vs in members.items() for v in vs}
     assert got == want
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from lodestar.plans import news
+
+    base = f"{data_dir}/sf0.001"
+    found = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            found.append([sorted(map(str, job(spark, base).collect())) for job in (news.publication_delay_stats, news.news_trending_stocks)])
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1]

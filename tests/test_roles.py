@@ -58,3 +58,14 @@ def test_frequent_itemsets_apriori(spark):
     got = {tuple(r["items"]): r["support_count"] for r in sets.collect()}
     assert total == 5
     assert got == {(1,): 4, (2,): 3, (3,): 2, (4,): 2, (1, 2): 3, (1, 3): 2, (2, 3): 2, (1, 2, 3): 2}
+
+
+def test_network_job_ranks_like_pagerank(spark, data_dir, scratch):
+    from lodestar.plans import network_job, roles
+
+    base = f"{data_dir}/sf0.001"
+    report = network_job.role_network_job(spark, base, scratch)
+    want = {(r.role_id, r.rank) for r in roles.role_pagerank(spark, base).collect()}
+    assert {(r.role_id, r["rank"]) for r in report.collect()} == want
+    again = network_job.role_network_job(spark, base, scratch)  # reads the finished stages
+    assert {(r.role_id, r["rank"]) for r in again.collect()} == want

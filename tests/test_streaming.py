@@ -95,3 +95,16 @@ def test_role_mention_stream_equals_batch_totals(spark, data_dir, scratch):
     want = m.groupBy("role_id", "book_id").agg(F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("lines"),
                                                F.max("loaded_at").alias("last_seen"))
     assert _same(got, want)
+
+
+def test_first_arrival_is_the_earliest_crawl(spark):
+    from datetime import datetime
+
+    from lodestar.sources.tables import SCHEMAS
+    from lodestar.streaming.news import first_arrivals
+
+    # Made-up articles: 1 is crawled twice in one micro-batch, 2 was seen before.
+    rows = [(i, "600000", "h", "s", "u", datetime(2026, 1, 1, 0), datetime(2026, 1, 1, hour)) for i, hour in ((1, 9), (1, 5), (2, 6))]
+    batch = spark.createDataFrame(rows, SCHEMAS["stock_news"])
+    seen = spark.createDataFrame([(2,)], "news_id long")
+    assert [(r.news_id, r.crawled_at.hour) for r in first_arrivals(batch, seen).collect()] == [(1, 5)]
