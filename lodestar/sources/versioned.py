@@ -48,6 +48,11 @@ class VersionedStore:
             return None
         return self.spark.read.parquet(f"{self._folder(version)}/{table}")
 
+    def read_all(self, table: str) -> DataFrame | None:
+        """``table`` of every committed version in one scan, for tables whose versions hold only what they add."""
+        folders = [f"{self._folder(v)}/{table}" for v in self.versions()]
+        return self.spark.read.parquet(*folders) if folders else None
+
     def has(self, table: str, version: int) -> bool:
         """Whether committed ``version`` holds ``table``."""
         return fs.exists(self.spark, f"{self._folder(version)}/{table}")

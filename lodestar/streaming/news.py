@@ -118,12 +118,7 @@ def _hourly_merge(store: VersionedStore, lateness_s: int):
     def merge(batch: DataFrame, previous, batch_id: int) -> dict[str, DataFrame]:
         spark = batch.sparkSession
         prior = previous["high_water"].first()["max_published"] if previous is not None else None
-        # Every version holds the ids that its micro-batch added.
-        versions = [v for v in store.versions() if store.has("seen", v)]
-        seen = None
-        for version in versions:
-            ids = store.read("seen", version)
-            seen = ids if seen is None else seen.unionByName(ids)
+        seen = store.read_all("seen")
         flagged = flag_late(first_arrivals(batch, seen), prior, lateness_s).persist()
         on_time = flagged.filter(~F.col("late"))
         added = on_time.groupBy("stock_code", hour_start(F.col("published_at")).alias("hour")).agg(F.count(F.lit(1)).alias("articles"))
