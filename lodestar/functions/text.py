@@ -51,9 +51,3 @@ def is_blank(value: Column) -> Column:
 def letter_runs(text: Column) -> Column:
     """Maximal runs of Unicode letters in lower-cased text (null text gives null)."""
     return F.regexp_extract_all(F.lower(text), F.lit(LETTER_RUN), 0)
-
-
-def regex_escape(text: str) -> str:
-    """Escape a literal for a Java regex (letters and digits stay as they are)."""
-    return "".join(ch if ch.isalnum() else "\\" + ch if ord(ch) < 128 else f"\\x{{{ord(ch):x}}}"
-                   for ch in text)

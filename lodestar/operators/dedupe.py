@@ -21,8 +21,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version_cols: Sequence[st
     packed = F.struct(*[F.col(c) for c in version_cols], *[F.col(c) for c in rest])
     latest = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in list(version_cols) + rest]).select(*df.columns)
-
-
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse rows that are copies under ``keys`` (all copies are identical)."""
-    return df.dropDuplicates(list(keys))

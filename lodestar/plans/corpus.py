@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws, words
 from ..operators.joins import bounded_broadcast
-from ..session import materialise
 from ..sources.tables import read_table
 
 
@@ -21,31 +20,9 @@ def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "novel_lines")
 
 
-# Line ids loaded more than once are broadcast while there are at most this many.
-REPEATED_ID_LIMIT = 2_000_000
-
-
 def distinct_lines(lines: DataFrame, *cols: str) -> DataFrame:
-    """One row per line_id with the requested columns (copies are identical).
-
-    Only lines that were loaded more than once need deduplicating, so only they
-    are shuffled: the repeated ids are found from the id column alone (map-side
-    combined, 8 bytes a row) and written once; while they stay under
-    ``REPEATED_ID_LIMIT`` they are broadcast, every other row passes through a
-    broadcast anti-join in its scan task, and the text of the repeated lines alone
-    goes through ``dropDuplicates``.  Above the limit the whole table is
-    deduplicated by a shuffle on line_id.
-    """
-    wanted = ["line_id", *[c for c in cols if c != "line_id"]]
-    rows = lines.select(*wanted)
-    repeated = materialise(lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("_copies"))
-                           .filter(F.col("_copies") > 1).select("line_id"))
-    if repeated.limit(REPEATED_ID_LIMIT + 1).count() > REPEATED_ID_LIMIT:
-        return rows.dropDuplicates(["line_id"])
-    ids = F.broadcast(repeated)
-    once = rows.join(ids, "line_id", "left_anti")
-    copies = rows.join(ids, "line_id", "left_semi").dropDuplicates(["line_id"])
-    return once.unionByName(copies)
+    """One row per line_id with the requested columns (copies are identical)."""
+    return lines.select("line_id", *[c for c in cols if c != "line_id"]).dropDuplicates(["line_id"])
 
 
 def line_words(lines: DataFrame, *keep: str) -> DataFrame:

@@ -6,36 +6,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dictionary import MAX_TRIE_WORDS, fmm_pattern
-from ..functions.text import WS_RUN, trim_ws
+from ..functions.text import WS_RUN, trim_ws, ws_tokens
 from ..operators.joins import bounded_broadcast
+from ..operators.segmentation import segment
 from ..sources.tables import read_table
 from .corpus import distinct_lines, line_words, raw_lines
 from .roles import role_forms
 
 
-def segmentation_dictionary(lexicon: DataFrame, roles: DataFrame) -> list[str]:
+def segmentation_dictionary(lexicon: DataFrame, roles: DataFrame) -> DataFrame:
     """Lexicon words plus every role name and alias (the user lexicon), trimmed and distinct."""
-    words = lexicon.select(trim_ws(F.col("word")).alias("w")).unionByName(
-        role_forms(roles).select(F.col("form").alias("w")))
-    rows = words.filter(F.col("w") != "").distinct().limit(MAX_TRIE_WORDS + 1).collect()
-    if len(rows) > MAX_TRIE_WORDS:
-        raise ValueError(f"dictionary larger than {MAX_TRIE_WORDS} words cannot be compiled")
-    return sorted(r["w"] for r in rows)
+    words = lexicon.select(trim_ws(F.col("word")).alias("word")).unionByName(
+        role_forms(roles).select(F.col("form").alias("word")))
+    # Single characters are tokens in any case.
+    return words.filter(F.length("word") > 1).distinct()
 
 
-def segment_prose(lines: DataFrame, dictionary: list[str]) -> DataFrame:
-    """(line_id, book_id, prose, tokens): white space removed, then forward maximum matching.
-
-    Punctuation is skipped; runs of ASCII letters and digits are single lower-cased
-    tokens; characters outside the dictionary become single-character tokens.
-    """
-    pattern = fmm_pattern(dictionary)
+def segment_prose(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(line_id, book_id, given, prose, tokens): the line's own words, its text without white space, and that segmented."""
     clean = distinct_lines(lines, "book_id", "text").filter(F.col("text").isNotNull())
-    prose = clean.select("line_id", "book_id", F.regexp_replace("text", WS_RUN, "").alias("prose"))
-    tokens = F.transform(F.regexp_extract_all(F.col("prose"), F.lit(pattern), 0),
-                         lambda t: F.when(t.rlike("^[A-Za-z0-9]+$"), F.lower(t)).otherwise(t))
-    return prose.select("line_id", "book_id", "prose", tokens.alias("tokens"))
+    prose = clean.select("line_id", "book_id", ws_tokens(F.col("text")).alias("given"),
+                         F.regexp_replace("text", WS_RUN, "").alias("prose"))
+    return segment(prose, "line_id", "prose", dictionary)
 
 
 def novel_word_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,10 +40,7 @@ def novel_word_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     dictionary = segmentation_dictionary(read_table(spark, base_dir, "lexicon"),
                                          read_table(spark, base_dir, "role_names"))
     seg = segment_prose(lines, dictionary)
-    original = distinct_lines(lines, "text").select(
-        "line_id", F.filter(F.split(F.coalesce("text", F.lit("")), WS_RUN), lambda t: t != "").alias("given"))
-    joined = seg.join(original, "line_id")
-    return joined.select("line_id", "book_id", "tokens", F.size("tokens").alias("n_tokens"),
+    return seg.select("line_id", "book_id", "tokens", F.size("tokens").alias("n_tokens"),
                          F.size(F.filter("tokens", lambda t: F.array_contains("given", t))).alias("agreeing"))
 
 

@@ -3,8 +3,8 @@
 An article is a ``news_id``; the crawler may fetch it several times, and the row
 with the latest ``crawled_at`` is the article.  Stock codes are cleaned (trim,
 drop one leading SH/SZ/BJ in any case) and valid only as a listed six-digit code.
-Headlines are segmented by forward maximum matching against the lexicon, which
-is compiled into one JVM regex (see ``functions.dictionary``).
+Headlines are segmented by forward maximum matching against the lexicon (see
+``operators.segmentation``).
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from ..functions.times import epoch_micros, hour_start
 from ..functions.codes import clean_code, is_six_digits
-from ..functions.dictionary import MAX_TRIE_WORDS, fmm_pattern, trie_pattern
 from ..functions.text import trim_ws, WS_RUN
 from ..operators import graph
 from ..operators import naive_bayes as nb
 from ..operators.dedupe import latest_per_key
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import global_row_number, top_k_per_group
+from ..operators.segmentation import segment
 from ..operators.text_stats import tfidf
 from ..session import materialise, work_dir
 from ..sources.tables import read_table
@@ -78,61 +78,37 @@ def clean_articles(spark: SparkSession, base_dir: str, columns: list[str] | None
 
 # ---------------------------------------------------------------- lexicon
 
-class Lexicon:
-    """The lexicon's word classes, compiled to regexes once per job.
+def lexicon_words(lexicon: DataFrame) -> DataFrame:
+    """(word, is_stop, is_positive, is_negative): every trimmed, non-empty word once."""
+    return (lexicon.select(trim_ws(F.col("word")).alias("word"), "polarity", "is_stop").filter(F.col("word") != "")
+            .groupBy("word").agg(*[F.coalesce(F.bool_or(flag), F.lit(False)).alias(name) for name, flag in [
+                ("is_stop", F.col("is_stop")), ("is_positive", F.col("polarity") == 1),
+                ("is_negative", F.col("polarity") == -1)]]))
 
-    The word list is a bounded dictionary table; it is collected (below
-    ``MAX_TRIE_WORDS``) to build the patterns that run inside every task.
-    """
 
-    def __init__(self, lexicon: DataFrame):
-        rows = (lexicon.select(trim_ws(F.col("word")).alias("w"), "polarity", "is_stop")
-                .filter(F.col("w") != "").limit(MAX_TRIE_WORDS + 1).collect())
-        if len(rows) > MAX_TRIE_WORDS:
-            raise ValueError(f"lexicon larger than {MAX_TRIE_WORDS} words cannot be compiled")
-        self.words = sorted({r["w"] for r in rows})
-        self.positive = sorted({r["w"] for r in rows if r["polarity"] == 1})
-        self.negative = sorted({r["w"] for r in rows if r["polarity"] == -1})
-        self.stop = sorted({r["w"] for r in rows if r["is_stop"]})
-        self.segment_re = fmm_pattern(self.words)
-
-    @staticmethod
-    def _exact(words: list[str]) -> str:
-        return "^" + trie_pattern(words) + "$"
-
-    def tokens(self, headline: Column) -> Column:
-        """Forward-maximum-matching tokens (ASCII runs lower-cased); null headline gives null."""
-        raw = F.regexp_extract_all(headline, F.lit(self.segment_re), 0)
-        return F.transform(raw, lambda t: F.when(t.rlike("^[A-Za-z0-9]+$"), F.lower(t)).otherwise(t))
-
-    def drop_stop(self, tokens: Column) -> Column:
-        if not self.stop:
-            return tokens
-        stop_re = self._exact(self.stop)
-        return F.filter(tokens, lambda t: ~t.rlike(stop_re))
-
-    def count_matching(self, tokens: Column, words: list[str]) -> Column:
-        if not words:
-            return F.lit(0)
-        pattern = self._exact(words)
-        return F.size(F.filter(tokens, lambda t: t.rlike(pattern)))
-
-
-def segmented(spark: SparkSession, base_dir: str, lex: Lexicon | None = None) -> DataFrame:
-    """Latest crawl of every article with a non-null headline, plus its tokens."""
-    lex = lex or Lexicon(read_table(spark, base_dir, "lexicon"))
-    articles = latest_crawl(raw_news(spark, base_dir), ["headline"]).filter(F.col("headline").isNotNull())
-    return articles.withColumn("tokens", lex.tokens(F.col("headline")))
+def with_words(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Segment headlines and score them by the lexicon.
+
+    Adds ``tokens``, ``words`` (tokens without stop words), the counts ``positive`` and ``negative``, their
+    difference ``score`` and its sign ``label``.  A null headline has no tokens and scores 0.
+    """
+    found = segment(articles, "news_id", "headline", lexicon_words(lexicon), ["is_stop", "is_positive", "is_negative"])
 
+    def count(name: str) -> Column:
+        return F.size(F.filter("tokens", lambda t: F.array_contains(name, t))).alias(name[3:])
 
-def with_sentiment(df: DataFrame, lex: Lexicon, tokens: str = "tokens") -> DataFrame:
-    pos = lex.count_matching(F.col(tokens), lex.positive)
-    neg = lex.count_matching(F.col(tokens), lex.negative)
-    return (df.withColumn("positive", pos.cast("int")).withColumn("negative", neg.cast("int"))
-            .withColumn("score", (F.col("positive") - F.col("negative")).cast("int"))
+    return (found.select(*articles.columns, "tokens", count("is_positive"), count("is_negative"),
+                         F.filter("tokens", lambda t: ~F.array_contains("is_stop", t)).alias("words"))
+            .withColumn("score", F.col("positive") - F.col("negative"))
             .withColumn("label", F.signum("score").cast("int")))
 
 
+def segmented(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest crawl of every article with a non-null headline, with its words and lexicon score."""
+    articles = latest_crawl(raw_news(spark, base_dir), ["headline"]).filter(F.col("headline").isNotNull())
+    return with_words(articles, read_table(spark, base_dir, "lexicon"))
+
+
 # ---------------------------------------------------------------- segmentation jobs
 
 def headline_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,17 +119,14 @@ def headline_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def headline_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of positive and negative lexicon words per headline, their difference and its sign."""
-    lex = Lexicon(read_table(spark, base_dir, "lexicon"))
-    scored = with_sentiment(segmented(spark, base_dir, lex), lex)
-    return scored.select("news_id", "positive", "negative", "score", "label")
+    return segmented(spark, base_dir).select("news_id", "positive", "negative", "score", "label")
 
 
 def headline_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF of every non-stop word in every headline, articles being the documents."""
-    lex = Lexicon(read_table(spark, base_dir, "lexicon"))
     # Segmenting is the costly step and the tokens are read three times (article count,
     # document frequencies, postings): write them once.
-    seg = materialise(segmented(spark, base_dir, lex).select("news_id", lex.drop_stop(F.col("tokens")).alias("tokens")))
+    seg = materialise(segmented(spark, base_dir).select("news_id", F.col("words").alias("tokens")))
     n_articles = seg.count()
     postings = (seg.select("news_id", F.explode("tokens").alias("word"))
                 .groupBy("news_id", "word").agg(F.count(F.lit(1)).alias("tf")))
@@ -163,9 +136,7 @@ def headline_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def headline_top_words(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The k most frequent headline words, excluding stop words, numbers and single characters."""
-    lex = Lexicon(read_table(spark, base_dir, "lexicon"))
-    seg = segmented(spark, base_dir, lex)
-    occ = seg.select("news_id", F.explode(lex.drop_stop(F.col("tokens"))).alias("word"))
+    occ = segmented(spark, base_dir).select("news_id", F.explode("words").alias("word"))
     occ = occ.filter((F.length("word") > 1) & ~F.col("word").rlike("^[0-9]+$"))
     counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("news_id").alias("articles"))
     top = counts.orderBy(F.desc("n"), F.asc("word")).limit(k)
@@ -185,12 +156,11 @@ def training_labels(labels: DataFrame, articles: DataFrame) -> DataFrame:
 
 def headline_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled examples: consolidated label, unanimity flag and non-stop tokens per article."""
-    lex = Lexicon(read_table(spark, base_dir, "lexicon"))
     articles = latest_crawl(raw_news(spark, base_dir), ["headline"])
     labels = training_labels(read_table(spark, base_dir, "headline_labels"), articles)
-    toks = F.coalesce(lex.drop_stop(lex.tokens(F.col("headline"))), F.array().cast("array<string>"))
-    return (labels.join(articles.select("news_id", "headline"), "news_id")
-            .select("news_id", "label", "agreement", toks.alias("tokens")))
+    examples = labels.join(articles.select("news_id", "headline"), "news_id")
+    return (with_words(examples.withColumnRenamed("label", "given"), read_table(spark, base_dir, "lexicon"))
+            .select("news_id", F.col("given").alias("label"), "agreement", F.col("words").alias("tokens")))
 
 
 def headline_sentiment_bayes(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -202,9 +172,8 @@ def headline_sentiment_bayes(spark: SparkSession, base_dir: str, out_dir: str |
     under ``out_dir`` for scoring later batches.
     """
     target = out_dir or work_dir(spark, "headline_sentiment_bayes")
-    lex = Lexicon(read_table(spark, base_dir, "lexicon"))
     # Tokens feed training, the held-out check and scoring: segment once.
-    seg = materialise(segmented(spark, base_dir, lex).select("news_id", lex.drop_stop(F.col("tokens")).alias("tokens")))
+    seg = materialise(segmented(spark, base_dir).select("news_id", F.col("words").alias("tokens")))
     labels_raw = read_table(spark, base_dir, "headline_labels")
     labels = labels_raw.groupBy("news_id").agg(F.max(F.struct("labeled_at", "label")).alias("_l")) \
         .select("news_id", F.col("_l.label").cast("int").alias("label"))
@@ -230,10 +199,8 @@ def headline_sentiment_bayes(spark: SparkSession, base_dir: str, out_dir: str |
 # ---------------------------------------------------------------- coverage and sentiment reports
 
 def _scored_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    lex = Lexicon(read_table(spark, base_dir, "lexicon"))
     articles = clean_articles(spark, base_dir, ["headline", "published_at"])
-    toks = F.coalesce(lex.tokens(F.col("headline")), F.array().cast("array<string>"))
-    return with_sentiment(articles.withColumn("tokens", toks), lex)
+    return with_words(articles, read_table(spark, base_dir, "lexicon"))
 
 
 def daily_stock_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -497,8 +464,7 @@ def headline_topic_clusters(spark: SparkSession, base_dir: str, k: int = 12, see
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import IDF, HashingTF, Normalizer
 
-    lex = Lexicon(read_table(spark, base_dir, "lexicon"))
-    seg = segmented(spark, base_dir, lex).select("news_id", lex.drop_stop(F.col("tokens")).alias("words"))
+    seg = segmented(spark, base_dir).select("news_id", "words")
     seg = seg.filter(F.size("words") > 0)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),

@@ -22,12 +22,6 @@ def test_distinct_lines_keeps_one_copy_per_line(spark):
     assert got == Counter({(1, 1, "a 甲"): 1, (2, 1, None): 1, (3, 2, "　乙 b"): 1, (4, 2, ""): 1, (5, 2, "c"): 1})
 
 
-def test_distinct_lines_falls_back_to_a_full_shuffle_above_the_limit(spark, monkeypatch):
-    want = _rows(corpus.distinct_lines(_lines(spark), "book_id", "text"))
-    monkeypatch.setattr(corpus, "REPEATED_ID_LIMIT", 1)
-    assert _rows(corpus.distinct_lines(_lines(spark), "book_id", "text")) == want
-
-
 def test_distinct_lines_without_repeats(spark):
     lines = spark.createDataFrame([(1, 1, "x"), (2, 1, "y")], "line_id long, book_id int, text string")
     assert _rows(corpus.distinct_lines(lines, "book_id", "text")) == Counter({(1, 1, "x"): 1, (2, 1, "y"): 1})

@@ -15,19 +15,16 @@ def _lexicon(spark):
 
 
 def test_segmentation_law_and_sentiment(spark):
-    lex = N.Lexicon(_lexicon(spark))
     # Made-up headlines.
     heads = ["【公司公告】利好，ABC大涨5.2%", "公司的 亏损 亏损", "   ", "Ｘ公司"]
     df = spark.createDataFrame([(i, h) for i, h in enumerate(heads)], "news_id long, headline string")
-    scored = N.with_sentiment(df.withColumn("tokens", lex.tokens(F.col("headline"))), lex).orderBy("news_id")
-    rows = scored.collect()
+    rows = N.with_words(df, _lexicon(spark)).orderBy("news_id").collect()
     assert rows[0]["tokens"] == ["公司公告", "利好", "abc", "大涨", "5", "2"]
     assert (rows[0]["positive"], rows[0]["negative"], rows[0]["score"], rows[0]["label"]) == (2, 0, 2, 1)
     assert rows[1]["tokens"] == ["公司", "的", "亏损", "亏损"] and rows[1]["label"] == -1
     assert rows[2]["tokens"] == []
     assert rows[3]["tokens"] == ["Ｘ", "公司"]
-    stops = df.select(lex.drop_stop(lex.tokens(F.col("headline"))).alias("t")).collect()
-    assert stops[1]["t"] == ["公司", "亏损", "亏损"]
+    assert rows[1]["words"] == ["公司", "亏损", "亏损"]
 
 
 def _jaccard(a, b):

@@ -1,9 +1,6 @@
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lodestar.functions.codes import clean_code, is_six_digits
-from lodestar.functions.dictionary import fmm_pattern, fmm_reference, trie_pattern
 from lodestar.functions.text import is_blank, letter_runs, normalise_ws, trim_ws, words, ws_tokens
 
 
@@ -34,25 +31,3 @@ def test_clean_code(spark):
     assert [r["x"] for r in out] == ["600000", "600001", "000002", "830003", "SH600004", "60000", "999999", None,
                                      " 600005"]
     assert [r["ok"] for r in out] == [True, True, True, True, False, False, True, False, False]
-
-
-def test_trie_pattern_prefers_longest(spark):
-    pattern = trie_pattern(["中", "中国", "中国人民", "国家"])
-    df = spark.createDataFrame([("中国人民国家中国人",)], "t string")
-    got = df.select(F.regexp_extract_all("t", F.lit(pattern), 0).alias("m")).first()["m"]
-    assert got == ["中国人民", "国家", "中国"]
-
-
-ALPHABET = "甲乙丙丁戊己庚辛aB3 ,。　"
-DICTIONARY = ["甲乙", "甲乙丙", "丙丁", "丁戊己", "己", "庚辛甲", "乙"]
-
-
-@settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(alphabet=ALPHABET, max_size=24), min_size=1, max_size=20))
-def test_fmm_regex_matches_reference(spark, texts):
-    pattern = fmm_pattern(DICTIONARY)
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    tokens = F.transform(F.regexp_extract_all("t", F.lit(pattern), 0),
-                         lambda x: F.when(x.rlike("^[A-Za-z0-9]+$"), F.lower(x)).otherwise(x))
-    got = [r["k"] for r in df.select(tokens.alias("k")).collect()]
-    assert got == [fmm_reference(t, set(DICTIONARY)) for t in texts]
