@@ -163,6 +163,37 @@ def headline_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("news_id", F.col("given").alias("label"), "agreement", F.col("words").alias("tokens")))
 
 
+def polar_words(examples: DataFrame) -> DataFrame:
+    """(word, label, with_label, articles, chi2): how strongly each word signals each label, by chi-square.
+
+    ``examples``: (label, words).  A word counts once for each example; labels it never occurs with are listed too.
+    """
+    # One row for each label.
+    sizes = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+    counts = (examples.select("label", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+              .agg(F.count(F.lit(1)).alias("articles"),
+                   *[F.count_if(F.col("label") == c).alias(f"_{i}") for i, c in enumerate(sizes)]))
+    each = F.array(*[F.struct(F.lit(c).cast("int").alias("label"), F.lit(n).cast("double").alias("size"), F.col(f"_{i}").alias("with_label"))
+                     for i, (c, n) in enumerate(sizes.items())]) if sizes else \
+        F.array().cast("array<struct<label:int,size:double,with_label:bigint>>")
+    a, found, size = F.col("with_label"), F.col("articles"), F.col("size")
+    # a*d - b*c, written with the margins.
+    difference = a * float(total) - found * size
+    divisor = found * (total - found) * size * (total - size)
+    return (counts.select("word", "articles", F.explode(each).alias("_e")).select("word", "articles", "_e.*")
+            .select("word", "label", "with_label", "articles",
+                    F.when(divisor == 0, 0.0).otherwise(total * difference * difference / F.nullif(divisor, F.lit(0.0))).alias("chi2")))
+
+
+def headline_polar_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chi-square of every headline word for every hand label, to pick features and extend the polarity lexicon."""
+    labels = (read_table(spark, base_dir, "headline_labels").filter(F.col("label").isNotNull())
+              .groupBy("news_id").agg(F.max(F.struct("labeled_at", "label"))["label"].cast("int").alias("given")))
+    examples = segmented(spark, base_dir).join(labels, "news_id").select(F.col("given").alias("label"), "words")
+    return polar_words(materialise(examples))
+
+
 def headline_sentiment_bayes(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              holdout_mod: int = 5) -> DataFrame:
     """Naive Bayes sentiment for every unlabelled article.

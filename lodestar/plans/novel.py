@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import is_blank, is_word, normalise_ws, words, ws_tokens
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import global_row_number, top_k_per_group
+from ..session import materialise
 from ..sources.tables import read_table
 from .corpus import distinct_lines, line_words, raw_lines, without_stop_words
 
@@ -195,6 +196,34 @@ def novel_grep(spark: SparkSession, base_dir: str) -> DataFrame:
     return grep_word(lines, word)
 
 
+def file_search(counts: DataFrame, query: DataFrame, k: int = 20) -> DataFrame:
+    """(rank, file_name, matched, score): the ``k`` files most relevant to the query words by BM25 (k1 1.2, b 0.75).
+
+    ``counts``: (file_name, word, tf); ``query``: (word), each once.
+    """
+    named = counts.filter(F.col("file_name").isNotNull())
+    lengths = named.groupBy("file_name").agg(F.sum("tf").alias("len"))
+    corpus = lengths.agg(F.count(F.lit(1)).alias("files"), F.avg("len").alias("mean")).first()
+    hits = materialise(named.join(F.broadcast(query), "word"))
+    spread = hits.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    idf = F.log(1 + (corpus["files"] - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = 1.2 * (0.25 + 0.75 * F.col("len") / F.lit(corpus["mean"]))
+    scored = (hits.join(F.broadcast(spread), "word").join(lengths, "file_name")
+              .groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("matched"),
+                                        F.sum(idf * F.col("tf") * 2.2 / (F.col("tf") + norm)).alias("score")))
+    order = [F.desc(F.round("score", 9)), F.asc("file_name")]
+    return (scored.orderBy(*order).limit(k)
+            .select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "file_name", "matched", "score"))
+
+
+def novel_file_search(spark: SparkSession, base_dir: str, ranks: tuple[int, ...] = (100, 200, 300)) -> DataFrame:
+    """The twenty novel files most relevant to a query of the corpus words at the given frequency ranks."""
+    counts = materialise(line_words(raw_lines(spark, base_dir), "file_name")
+                         .groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("tf")))
+    ranked = global_row_number(counts.groupBy("word").agg(F.sum("tf").alias("n")), [F.desc("n"), F.asc("word")])
+    return file_search(counts, ranked.filter(F.col("rank").isin(*ranks)).select("word"))
+
+
 def book_distinct_words_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of each book's distinct words (relative s.d. ``rsd``)."""
     occ = line_words(raw_lines(spark, base_dir), "book_id")
@@ -403,3 +432,19 @@ clean AS (SELECT l.*, regexp_replace({_trim_ws_sql('text')}, '{_WS}+', ' ', 'g')
 SELECT line_id, c.book_id, file_name, chapter_no, line_no, t AS text, CAST(len(string_split(t, ' ')) AS INT) AS n_tokens
 FROM clean c JOIN books b ON c.book_id = b.book_id
 """
+
+# Reference SQL for the file search by the words at frequency ranks 100, 200 and 300.
+FILE_SEARCH_SQL = f"""
+WITH {_LINES_TOKENS_CTES},
+ranking AS ({WORD_RANKING_SQL}),
+query AS (SELECT word FROM ranking WHERE rank IN (100, 200, 300)),
+tf AS (SELECT file_name, tok AS word, count(*) AS tf FROM words WHERE file_name IS NOT NULL GROUP BY ALL),
+sizes AS (SELECT file_name, sum(tf) AS len FROM tf GROUP BY ALL),
+hits AS (SELECT *, count(*) OVER (PARTITION BY word) AS df FROM tf WHERE word IN (SELECT word FROM query)),
+scored AS (SELECT file_name, CAST(count(*) AS INT) AS matched,
+                  sum(ln(1 + ((SELECT count(*) FROM sizes) - df + 0.5) / (df + 0.5)) * tf * 2.2
+                      / (tf + 1.2 * (0.25 + 0.75 * len / (SELECT avg(len) FROM sizes)))) AS score
+           FROM hits JOIN sizes USING (file_name) GROUP BY file_name)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 9) DESC, file_name) AS INT) AS rank, file_name, matched, score
+FROM scored ORDER BY rank LIMIT 20
+"""

@@ -139,3 +139,21 @@ def test_times_do_not_depend_on_the_session_time_zone(spark, data_dir):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert found[0] == found[1]
+
+
+def test_polar_words_match_the_contingency_table(spark):
+    # Made-up examples.
+    examples = [(1, ["涨", "涨", "股"]), (1, ["涨"]), (-1, ["跌", "股"]), (0, ["股"]), (0, []), (-1, ["跌", "涨"])]
+    got = {(r["word"], r["label"]): r for r in
+           N.polar_words(spark.createDataFrame(examples, "label int, words array<string>")).collect()}
+    assert len(got) == 9
+    for (word, label), row in got.items():
+        a = sum(word in w for c, w in examples if c == label)
+        b = sum(word in w for c, w in examples if c != label)
+        c = sum(word not in w for k, w in examples if k == label)
+        d = len(examples) - a - b - c
+        want = len(examples) * (a * d - b * c) ** 2 / ((a + b) * (c + d) * (a + c) * (b + d))
+        assert (row["with_label"], row["articles"]) == (a, a + b)
+        assert row["chi2"] == pytest.approx(want)
+    empty = spark.createDataFrame([], "label int, words array<string>")
+    assert N.polar_words(empty).collect() == []
