@@ -361,7 +361,8 @@ def shared_role_names(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- itemsets
 
 def _transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _mentions(spark, base_dir).select("line_id", "role_id").distinct()
+    """(line_id, role_id), written once: every itemset level reads them."""
+    return materialise(_mentions(spark, base_dir).select("line_id", "role_id").distinct())
 
 
 def frequent_role_sets(tx: DataFrame, min_share: float = 0.001, max_size: int = 3):

@@ -16,6 +16,7 @@ from ..operators import naive_bayes as nb
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import top_k_per_group
 from ..operators.text_stats import tfidf
+from ..session import materialise
 from ..sources.tables import read_table
 
 
@@ -146,7 +147,8 @@ def copurchase_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def copurchase_pagerank(spark: SparkSession, base_dir: str, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of parts over both directions of the co-purchase edges."""
-    edges = _edges(spark, base_dir)
+    # The edges feed the links, the vertices and the rounds.
+    edges = materialise(_edges(spark, base_dir))
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     links = graph.normalise_out_weights(both.withColumn("weight", F.col("weight").cast("double")))
     vertices = both.select(F.col("src").alias("id")).distinct().withColumn("group", F.lit(0))
