@@ -32,6 +32,7 @@ END, START = IDS - 2, IDS - 1  # after and before a text
 FREQUENT = 200_000  # words whose counts every task holds; the others are joined
 ROUNDS = 2
 STEP_WINDOWS = 256
+SCORE_WINDOWS = 128  # scored at once, so that their arrays stay in the processor's cache
 MOST_STEPS, LEAST_STEPS = 2000, 80
 SEEN_OFTEN = 3  # words seen less often share their ids with new words
 DISCOUNT = 0.7  # taken from the count of each such word for new ones
@@ -43,9 +44,8 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
-def _symbols(data: np.ndarray) -> np.ndarray:
-    """Bytes folded to letter-model symbols: 1 to 26 are a to z, higher ones the rest by remainder, 0 a border."""
-    return np.where((data >= 97) & (data <= 122), data - 96, 27 + data % (SYMBOLS - 27)).astype(np.int64)
+# Letter-model symbol of every byte: 1 to 26 are a to z, higher ones the rest by remainder; 0 is a border.
+BYTE_SYMBOLS = np.array([b - 96 if 97 <= b <= 122 else 27 + b % (SYMBOLS - 27) for b in range(256)])
 
 
 class Words:
@@ -68,7 +68,7 @@ class Words:
         owner = np.repeat(np.arange(len(chosen)), size)
         inner = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
         at = self.begin[chosen][owner] + inner
-        codes = _symbols(self.data)
+        codes = BYTE_SYMBOLS[self.data]
         ends = at == self.end[chosen][owner]
         at = np.minimum(at, len(codes) - 1)
         context = np.zeros(len(at), np.int64)
@@ -84,7 +84,8 @@ class Attention:
               "value": (WIDTH, WIDTH), "output": (WIDTH, IDS), "bias": (1, IDS)}
     SIZE = sum(a * b for a, b in SHAPES.values())
     # The scored half of a window sees the first half and what precedes it in the second.
-    MASK = np.where(np.arange(WINDOW)[None, :] <= np.arange(HALF, WINDOW)[:, None], 0, -1e9).astype(np.float32)
+    MASK = np.where(np.arange(WINDOW)[None, :] <= np.arange(HALF, WINDOW)[:, None], 1, 0).astype(np.float32)
+    LARGEST = np.float32(60)  # scores are kept within this size, so that their exponentials stay finite
 
     def __init__(self, weights: np.ndarray):
         self.weights = weights.astype(np.float32)
@@ -93,35 +94,46 @@ class Attention:
             setattr(self, name, self.weights[at:at + a * b].reshape(a, b))
             at += a * b
 
-    def forward(self, ids: np.ndarray):
-        """Log-probabilities (natural) of the next id at every place of the second half of each window."""
-        inputs = self.embedding[ids] + self.place
-        late = inputs[:, HALF:]
-        key, value, query = inputs @ self.key, inputs @ self.value, late @ self.query
-        scores = query @ key.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + self.MASK
-        scores = np.exp(scores - scores.max(-1, keepdims=True))
-        scores /= scores.sum(-1, keepdims=True)
+    def attend(self, ids: np.ndarray):
+        """Scores (before the softmax) of the next id, at every place of the second half of each window."""
+        # One product over all places is much faster than one for each window.
+        times = lambda x, weights: (x.reshape(-1, x.shape[-1]) @ weights).reshape(*x.shape[:-1], -1)
+        inputs = self.embedding.take(ids, 0) + self.place
+        late = np.ascontiguousarray(inputs[:, HALF:])
+        key, value, query = times(inputs, self.key), times(inputs, self.value), times(late, self.query)
+        query /= np.float32(WIDTH**0.5)
+        scores = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
+        scores = np.exp(np.clip(scores, -self.LARGEST, self.LARGEST, out=scores), out=scores)
+        scores *= self.MASK
+        scores /= times(scores, np.ones((WINDOW, 1), np.float32))
         hidden = late + scores @ value
-        logits = hidden @ self.output + self.bias
-        logits -= logits.max(-1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(-1, keepdims=True))
-        return logits, (inputs, late, key, value, query, scores, hidden)
+        logits = times(hidden, self.output)
+        logits += self.bias
+        return np.clip(logits, -self.LARGEST, self.LARGEST, out=logits), (inputs, late, key, value, query, scores, hidden)
+
+    def log_probability(self, ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log-probability (natural) of the target at every place of the second half of each window."""
+        logits, _ = self.attend(ids)
+        chosen = np.take_along_axis(logits, targets[:, :, None], 2)[:, :, 0]
+        np.exp(logits, out=logits)
+        return chosen - np.log(logits.reshape(-1, IDS) @ np.ones(IDS, np.float32)).reshape(chosen.shape)
 
     def slope(self, ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Gradient of the mean log-probability of ``targets`` (-1 is left out) by the weights."""
-        logits, (inputs, late, key, value, query, scores, hidden) = self.forward(ids)
-        error = -np.exp(logits)
+        error, (inputs, late, key, value, query, scores, hidden) = self.attend(ids)
+        np.exp(error, out=error)
+        error /= -error.sum(-1, keepdims=True)
         valid = targets >= 0
         window, place = np.nonzero(valid)
         error[~valid] = 0
         error[window, place, targets[valid]] += 1
         error /= max(1, len(window))
         flat = lambda x: x.reshape(-1, x.shape[-1])
-        d_hidden = error @ self.output.T
+        d_hidden = (flat(error) @ self.output.T).reshape(hidden.shape)
         d_value = scores.transpose(0, 2, 1) @ d_hidden
         d_scores = d_hidden @ value.transpose(0, 2, 1)
-        d_scores = scores * (d_scores - (d_scores * scores).sum(-1, keepdims=True)) / np.float32(WIDTH**0.5)
-        d_query, d_key = d_scores @ key, d_scores.transpose(0, 2, 1) @ query
+        d_scores = scores * (d_scores - (d_scores * scores).sum(-1, keepdims=True))
+        d_query, d_key = d_scores @ key / np.float32(WIDTH**0.5), d_scores.transpose(0, 2, 1) @ query
         d_inputs = d_key @ self.key.T + d_value @ self.value.T
         d_inputs[:, HALF:] += d_hidden + d_query @ self.query.T
         embedding = np.zeros_like(self.embedding)
@@ -193,9 +205,8 @@ class TextModel:
         # Bytes of one symbol share its probability by how common they are.
         each = bytes_ + 0.1
         each[65:91] = 0
-        every = np.arange(256)
         with np.errstate(divide="ignore"):
-            self.byte = np.log10(each / np.bincount(_symbols(every), each)[_symbols(every)])
+            self.byte = np.log10(each / np.bincount(BYTE_SYMBOLS, each)[BYTE_SYMBOLS])
         start = np.random.Generator(np.random.PCG64(7)).normal(0, 0.15, Attention.SIZE)
         mass[OWN_IDS + LEADS:END] = tokens
         mass[END] = texts
@@ -229,10 +240,10 @@ class TextModel:
         windows, _, place = windows_of(ids, row, rows)
         attention = Attention(self.attention)
         each = np.empty((len(windows), HALF), np.float32)
-        for a in range(0, len(windows), STEP_WINDOWS):
-            batch = windows[a:a + STEP_WINDOWS].astype(np.int64)
-            logits, _ = attention.forward(np.where(batch[:, :-1] < 0, START, batch[:, :-1]))
-            each[a:a + STEP_WINDOWS] = np.take_along_axis(logits, np.maximum(batch[:, HALF + 1:], 0)[:, :, None], 2)[:, :, 0]
+        for a in range(0, len(windows), SCORE_WINDOWS):
+            batch = windows[a:a + SCORE_WINDOWS].astype(np.int64)
+            each[a:a + SCORE_WINDOWS] = attention.log_probability(
+                np.where(batch[:, :-1] < 0, START, batch[:, :-1]), np.maximum(batch[:, HALF + 1:], 0))
         rare = np.flatnonzero(~known)
         frequent, at = found.row[known], at[known]
         score = np.bincount(row, each.ravel()[place], rows) / np.log(10) + np.bincount(frequent, self.within[at], rows)
