@@ -25,7 +25,7 @@ from .novel import line_ingest
 from .roles import cooccurrence, line_mentions, relation_graph, rank_score
 
 
-def _stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+def stage(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     if not fs.exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -37,25 +37,25 @@ def run_role_network(spark: SparkSession, lines: DataFrame, roles: DataFrame, bo
     good, bad = line_ingest(lines, books)
     if not fs.exists(spark, f"{out_dir}/quarantine/_SUCCESS"):
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean = _stage(spark, f"{out_dir}/lines", lambda: good)
+    clean = stage(spark, f"{out_dir}/lines", lambda: good)
     staged = clean.select("line_id", "book_id", "file_name", "line_no",
                           F.lit(None).cast("timestamp_ntz").alias("loaded_at"), "text")
-    mentions = _stage(spark, f"{out_dir}/mentions",
+    mentions = stage(spark, f"{out_dir}/mentions",
                       lambda: line_mentions(staged, roles).select("line_id", "book_id", "role_id", "n"))
-    edges = _stage(spark, f"{out_dir}/edges", lambda: relation_graph(cooccurrence(mentions)))
+    edges = stage(spark, f"{out_dir}/edges", lambda: relation_graph(cooccurrence(mentions)))
     nodes = (edges.select(F.col("src").alias("id")).distinct())
 
     def scores() -> DataFrame:
         ranked = graph.pagerank(edges, nodes.withColumn("group", F.lit(0)), rounds, damping)
         return ranked.select(F.col("id").alias("role_id"), "score")
 
-    pagerank = _stage(spark, f"{out_dir}/pagerank", scores)
+    pagerank = stage(spark, f"{out_dir}/pagerank", scores)
 
     def communities() -> DataFrame:
         labels = graph.label_propagation(edges, nodes, max_lp_rounds)
         return labels.select(F.col("id").alias("role_id"), F.col("label").alias("community"))
 
-    community = _stage(spark, f"{out_dir}/communities", communities)
+    community = stage(spark, f"{out_dir}/communities", communities)
     totals = mentions.groupBy("role_id").agg(F.sum("n").alias("mentions"))
     names = roles.select("role_id", "book_id", trim_ws(F.col("name")).alias("name"))
     report = (pagerank.join(community, "role_id").join(totals, "role_id").join(names, "role_id")
