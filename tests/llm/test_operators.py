@@ -142,6 +142,25 @@ def test_repeated_sentences(docs, empty):
     assert remove_repeated_sentences(empty).count() == 0
 
 
+def test_repeated_passages_at_any_offset(spark):
+    """Passages of 51 words, pasted between any two words, with and without end marks."""
+    own, texts = random.Random(9), []
+    for i in range(300):
+        host = [" ".join(own.choices(VOCABULARY, k=200)) if i % 2 else prose(200, f"host {i} {j}") for j in range(2)]
+        words, other = host[0].split(" "), host[1].split(" ")
+        a, b = own.randrange(len(words) - 50), own.randrange(len(other))
+        texts += [host[0], " ".join(other[:b] + words[a:a + 51] + other[b:])]
+    rows = {r.doc_id: r for r in remove_repeated_sentences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i in range(0, len(texts), 2):
+        assert rows[i].text == texts[i] and rows[i].n_removed == 0
+        assert len(texts[i + 1].split()) - 60 <= len(rows[i + 1].text.split()) <= len(texts[i + 1].split()) - 12
+
+
+def test_repeated_words_keep_one_run(spark):
+    row = remove_repeated_sentences(spark.createDataFrame([(1, "ha " * 3000)], "doc_id long, text string")).first()
+    assert row.text == "ha " * 32
+
+
 @pytest.mark.parametrize("limit", [4000, 1])
 def test_repeated_substrings(docs, empty, limit):
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
