@@ -8,8 +8,8 @@ share among the words of its id, with a part kept for new words, which a letter
 Attention reads windows of ``WINDOW`` ids that overlap by half, and scores the second half of
 each, so every word is scored once with at least half a window of context.
 
-Counts cover all training texts.  The attention weights learn from a window of every training
-text: each task trains on its own windows, and the tasks' weights are averaged.
+Counts and attention weights learn from all words of all training texts.  For the weights, each
+task trains on all windows of its own texts, and the tasks' weights are averaged.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ END, START = IDS - 2, IDS - 1  # after and before a text
 FREQUENT = 200_000  # words whose counts every task holds; the others are joined
 ROUNDS = 2
 STEP_WINDOWS = 256
-SCORE_WINDOWS = 128  # scored at once, so that their arrays stay in the processor's cache
+SCORE_WINDOWS = 128  # computed at once, so that their arrays stay in the processor's cache
 MOST_STEPS, LEAST_STEPS = 2000, 80
 SEEN_OFTEN = 3  # words seen less often share their ids with new words
 DISCOUNT = 0.7  # taken from the count of each such word for new ones
@@ -119,38 +119,44 @@ class Attention:
         return chosen - np.log(logits.reshape(-1, IDS) @ np.ones(IDS, np.float32)).reshape(chosen.shape)
 
     def slope(self, ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Gradient of the mean log-probability of ``targets`` (-1 is left out) by the weights."""
-        error, (inputs, late, key, value, query, scores, hidden) = self.attend(ids)
-        np.exp(error, out=error)
-        error /= -error.sum(-1, keepdims=True)
-        valid = targets >= 0
-        window, place = np.nonzero(valid)
-        error[~valid] = 0
-        error[window, place, targets[valid]] += 1
-        error /= max(1, len(window))
+        """Gradient of the summed log-probability of ``targets`` (-1 is left out) by the weights."""
         flat = lambda x: x.reshape(-1, x.shape[-1])
-        d_hidden = (flat(error) @ self.output.T).reshape(hidden.shape)
+        # Adds up rows by id; much faster than np.add.at.
+        by_id = lambda at, x: np.bincount((at[:, None] * WIDTH + np.arange(WIDTH)).ravel(), x.ravel(), IDS * WIDTH).reshape(IDS, WIDTH)
+        logits, (inputs, late, key, value, query, scores, hidden) = self.attend(ids)
+        odds = flat(np.exp(logits, out=logits))
+        valid = targets.ravel() >= 0
+        target = np.maximum(targets.ravel(), 0)
+        # The wide array of odds is only multiplied, never divided by its sums.
+        share = (valid / (odds @ np.ones(IDS, np.float32))).astype(np.float32)
+        wanted = valid[:, None].astype(np.float32)
+        d_output = by_id(target, flat(hidden) * wanted).T - (flat(hidden) * share[:, None]).T @ odds
+        d_bias = np.bincount(target, valid, IDS) - share @ odds
+        d_hidden = (self.output.T[target] * wanted - (odds @ self.output.T) * share[:, None]).reshape(hidden.shape)
         d_value = scores.transpose(0, 2, 1) @ d_hidden
         d_scores = d_hidden @ value.transpose(0, 2, 1)
         d_scores = scores * (d_scores - (d_scores * scores).sum(-1, keepdims=True))
         d_query, d_key = d_scores @ key / np.float32(WIDTH**0.5), d_scores.transpose(0, 2, 1) @ query
         d_inputs = d_key @ self.key.T + d_value @ self.value.T
         d_inputs[:, HALF:] += d_hidden + d_query @ self.query.T
-        embedding = np.zeros_like(self.embedding)
-        np.add.at(embedding, ids.ravel(), flat(d_inputs))
         return np.concatenate([x.ravel() for x in (
-            embedding, d_inputs.sum(0), flat(late).T @ flat(d_query), flat(inputs).T @ flat(d_key),
-            flat(inputs).T @ flat(d_value), flat(hidden).T @ flat(error), flat(error).sum(0))])
+            by_id(ids.ravel(), flat(d_inputs)), d_inputs.sum(0), flat(late).T @ flat(d_query), flat(inputs).T @ flat(d_key),
+            flat(inputs).T @ flat(d_value), d_output, d_bias)])
 
 
 def climb(weights: np.ndarray, windows: np.ndarray, rate: float = 0.01) -> np.ndarray:
-    """Train with Adam on windows (WINDOW inputs and the next id; -1 is no id), small sets several times over."""
+    """Train with Adam on windows (WINDOW inputs and the next id; -1 is no id), small sets several times over.
+
+    Each step takes windows from all over the set, so that none follows a single long text.
+    """
     weights = weights.copy()
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    batches = np.array_split(windows, -(-len(windows) // STEP_WINDOWS))
-    for step in range(1, max(LEAST_STEPS, len(batches)) + 1):
-        batch = batches[step % len(batches)]
-        slope = Attention(weights).slope(np.where(batch[:, :-1] < 0, START, batch[:, :-1]), batch[:, HALF + 1:])
+    batches = -(-len(windows) // STEP_WINDOWS)
+    for step in range(1, max(LEAST_STEPS, batches) + 1):
+        batch = windows[step % batches::batches].astype(np.int64)
+        ids, targets, attention = np.where(batch[:, :-1] < 0, START, batch[:, :-1]), batch[:, HALF + 1:], Attention(weights)
+        slope = sum(attention.slope(ids[a:a + SCORE_WINDOWS], targets[a:a + SCORE_WINDOWS]) for a in range(0, len(ids), SCORE_WINDOWS))
+        slope /= np.count_nonzero(targets >= 0)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights
@@ -303,20 +309,17 @@ def learn(training: DataFrame, frequent: int = FREQUENT) -> tuple[TextModel, Dat
 
 
 def train_attention(model: TextModel, training: DataFrame) -> None:
-    """Fit the attention weights on one window of every text, chosen by the text's hash."""
+    """Fit the attention weights on all windows of all texts."""
     shared = training.sparkSession.sparkContext.broadcast(model)
 
-    def pick(batches):
+    def cut(batches):
         for batch in batches:
-            for start, data, offsets in pieces(batch.column(0)):
+            for _, data, offsets in pieces(batch.column(0)):
                 found, rows = Words(data, offsets), len(offsets) - 1
-                windows, count, _ = windows_of(*shared.value.sequence(shared.value.look_up(found)[2], found.row, rows), rows)
-                lot = mix(batch.column(1).slice(start, rows).to_numpy(zero_copy_only=False).view(np.uint64))
-                chosen = windows[np.cumsum(count) - count + (lot % count.astype(np.uint64)).astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in chosen], pa.binary())], names=["window"])
+                windows, _, _ = windows_of(*shared.value.sequence(shared.value.look_up(found)[2], found.row, rows), rows)
+                yield pa.RecordBatch.from_arrays([pa.array([windows.tobytes()], pa.binary())], names=["windows"])
 
-    text = F.coalesce("text", F.lit(""))
-    windows = materialise(training.select(text, F.xxhash64(text)).mapInArrow(pick, "window binary"))
+    windows = materialise(training.select("text").mapInArrow(cut, "windows binary"))
     for _ in range(ROUNDS):
         weights = model.attention
 
@@ -324,14 +327,16 @@ def train_attention(model: TextModel, training: DataFrame) -> None:
             waiting, result, seen = [], weights, 0
 
             def step():
-                return climb(result, np.frombuffer(b"".join(waiting), np.int16).reshape(-1, WINDOW + 1).astype(np.int64))
+                every = np.concatenate(waiting)
+                return climb(result, every), seen + len(every)
 
             for batch in batches:
-                waiting += batch.column(0).to_pylist()
-                if len(waiting) >= STEP_WINDOWS * MOST_STEPS:
-                    result, seen, waiting = step(), seen + len(waiting), []
+                for some in batch.column(0):
+                    waiting.append(np.frombuffer(some.as_py(), np.int16).reshape(-1, WINDOW + 1))
+                    if sum(map(len, waiting)) >= STEP_WINDOWS * MOST_STEPS:
+                        (result, seen), waiting = step(), []
             if waiting:
-                result, seen = step(), seen + len(waiting)
+                result, seen = step()
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([result.tolist()], pa.list_(pa.float64()))],
                                                  names=["seen", "weights"])

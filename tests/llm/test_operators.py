@@ -108,6 +108,13 @@ def test_language_model(docs, empty):
     assert score_texts(empty).count() == 0
 
 
+def test_language_model_learns_from_whole_texts(spark):
+    """Every part of a long text has words and an order of its own, so no single part teaches the others."""
+    text = " ".join(" ".join(VOCABULARY[i:i + 5] * 40) for i in range(0, 90, 5))
+    row = score_texts(spark.createDataFrame([(0, text)], "doc_id long, text string")).first()
+    assert not row.held_out and row.score / row.n_tokens > -1
+
+
 def test_mixture(docs, empty):
     assert water_fill([10, 100, 100], [5, 2, 1], 150, 2) == [20, pytest.approx(260 / 3), pytest.approx(130 / 3)]
     rows = mixture(docs).collect()
