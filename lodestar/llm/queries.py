@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .decontamination import find_contamination
 from .fingerprints import compare_with_edits
 from .language_model import score_texts
 from .mixing import mixture
+from .packing import pack_documents
 from .quality import quality_scores
 from .sentence_dedup import remove_repeated_sentences
 from .sharding import shard_slots
@@ -19,6 +21,7 @@ from .substring_dedup import remove_repeated_substrings
 from .token_counts import count_tokens
 
 VOCABULARY = "piece_bpe_32k.model"
+PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,3 +73,11 @@ def repeated_substrings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return shard_slots(read_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of every document lie in sequences of 4096.  ``tokenizers`` as in ``document_token_counts``."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pieces = pack_documents(read_table(spark, base_dir, "documents"), os.path.join(folder, PACKING_VOCABULARY))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
