@@ -41,3 +41,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     stream.close()
     return str(data)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
