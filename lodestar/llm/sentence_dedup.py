@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .textbytes import SliceHasher, pieces, words
+from .textbytes import SliceHasher, mix, pieces, words
 
 RUN_SENTENCES = 3
 RUN_WORDS = 12
 PASSAGE_WORDS = 32
 # Text without end marks is cut into sentences of this many words.
 LONGEST_SENTENCE = 16
+PIECE_BYTES = 500_000
 LAST = 2**63 - 1  # stands for a missing doc_id, which comes after all others
 STOPS = np.isin(np.arange(256), list(b".!?"))
 
@@ -70,15 +71,27 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        text.alias("text"))
 
 
+def repeats_other(run: np.ndarray, doc: np.ndarray, version: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which runs repeat one of an earlier document among those given, and so cannot be the first of their kind."""
+    order = np.lexsort((first, version, doc, run))
+    place = np.arange(len(order))
+    head = order[np.maximum.accumulate(np.where(np.diff(run[order], prepend=~run[order[:1]]) != 0, place, 0))]
+    found = np.zeros(len(order), bool)
+    found[order] = (doc[order] != doc[head]) | (version[order] != version[head])
+    return found
+
+
 def repeatable_runs(docs: DataFrame) -> DataFrame:
-    """(doc, version, run, first, size): the hash, first word and word count of every run of every document.
+    """(doc, version, run, first, size, repeated): the hash, first word and word count of every run of every document.
 
-    Columns that neighbouring rows share stand side by side, which makes the shuffled rows compress better.
+    Runs already seen to repeat another document of the same piece are marked ``repeated`` and have a hash of their own,
+    so a run that is common all over the corpus does not gather in one task.  Columns that neighbouring rows share stand
+    side by side, which makes the shuffled rows compress better.
     """
 
     def run(batches):
         for batch in batches:
-            for start, data, offsets in pieces(batch.column(2)):
+            for start, data, offsets in pieces(batch.column(2), PIECE_BYTES):
                 found, hasher = Sentences(data, offsets), SliceHasher(data)
                 n = len(found.row)
                 borders = np.append(found.first, n)
@@ -96,14 +109,16 @@ def repeatable_runs(docs: DataFrame) -> DataFrame:
                 first, last = first[inside], last[inside]
                 row = found.row[first]
                 before = np.searchsorted(found.row, row)
-                owner = pa.array(row + start)
+                doc, version = (batch.column(i).to_numpy()[row + start] for i in range(2))
+                runs = hasher.slices(found.begin[first], found.end[last])
+                repeated = repeats_other(runs, doc, version, first)
+                runs[repeated] = mix(runs[repeated] + mix((doc ^ version)[repeated].view(np.uint64) + first[repeated].astype(np.uint64)))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(owner), batch.column(1).take(owner),
-                    pa.array(hasher.slices(found.begin[first], found.end[last]).view(np.int64)),
-                    pa.array((first - before).astype(np.int32)), pa.array((last - first + 1).astype(np.int32))],
-                    names=["doc", "version", "run", "first", "size"])
+                    pa.array(doc), pa.array(version), pa.array(runs.view(np.int64)), pa.array((first - before).astype(np.int32)),
+                    pa.array((last - first + 1).astype(np.int32)), pa.array(repeated)],
+                    names=["doc", "version", "run", "first", "size", "repeated"])
 
-    return _keyed(docs).mapInArrow(run, "doc long, version long, run long, first int, size int")
+    return _keyed(docs).mapInArrow(run, "doc long, version long, run long, first int, size int, repeated boolean")
 
 
 def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
@@ -113,21 +128,20 @@ def remove_repeated_sentences(docs: DataFrame) -> DataFrame:
     empty texts stay empty.  Rows that repeat a document (same id and text) count as that document and give the same
     result.  Other columns are ignored.
     """
-    runs = repeatable_runs(docs)
-    repeated = (runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "version", "first")).alias("kept"))
-                .filter("n > 1").select("run", "kept"))
+    place = F.struct("doc", "version", "first")
+    kept = F.first(place).over(Window.partitionBy("run").orderBy("doc", "version", "first"))
+    runs = repeatable_runs(docs).withColumn("kept", kept).filter(F.col("repeated") | (place != F.col("kept")))
     # An occurrence that overlaps the kept one loses only what lies behind it.
-    own = (F.col("doc") == F.col("kept.doc")) & (F.col("version") == F.col("kept.version"))
+    own = ~F.col("repeated") & (F.col("doc") == F.col("kept.doc")) & (F.col("version") == F.col("kept.version"))
     begin = F.when(own, F.greatest(F.col("first"), F.col("kept.first") + F.col("size"))).otherwise(F.col("first"))
-    covered = (runs.join(repeated, "run").filter(F.struct("doc", "version", "first") != F.col("kept"))
-               .select("doc", "version", F.struct(begin.alias("first"), (F.col("first") + F.col("size")).alias("end")).alias("span"))
+    covered = (runs.select("doc", "version", F.struct(begin.alias("first"), (F.col("first") + F.col("size")).alias("end")).alias("span"))
                .groupBy("doc", "version").agg(F.collect_set("span").alias("covered")))
 
     def strip(batches):
         for batch in batches:
             counts, removed, kept = [], [], []
             spans = batch.column(2).to_pylist()
-            for start, data, offsets in pieces(batch.column(1)):
+            for start, data, offsets in pieces(batch.column(1), PIECE_BYTES):
                 found = Sentences(data, offsets)
                 rows = np.arange(len(offsets))
                 borders, heads = np.searchsorted(found.row, rows), np.searchsorted(found.row[found.first], rows)
