@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_counted_keys
 from ..session import materialise
 from .textbytes import SliceHasher, pieces
 
@@ -29,6 +30,8 @@ ANCHOR = 48
 # Stretches of one anchor that are sorted in one task; more are settled by hashing each of their strings.
 GROUP_LIMIT = 4000
 SORT_BYTES = 1_000_000
+# Texts are anchored in pieces of about this many bytes, which takes about a hundred times as much memory.
+PIECE_BYTES = 250_000
 
 
 def anchored_stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR):
@@ -146,15 +149,30 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.xxhash64(text).alias("version"), text.alias("text"))
 
 
+def overlapping_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first row, bytes skipped in it, bytes, row offsets), where every ``LENGTH``-byte string starts in one piece.
+
+    A text of more than ``size`` bytes is cut into pieces that overlap by ``LENGTH`` - 1 bytes.
+    """
+    for row, data, offsets in pieces(column, size):
+        if len(offsets) > 2 or len(data) <= size:
+            yield row, 0, data, offsets
+            continue
+        for skipped in range(0, len(data), size):
+            part = data[skipped:skipped + size + LENGTH - 1]
+            yield row, skipped, part, np.array([0, len(part)])
+
+
 def _stretches(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            for start, data, offsets in pieces(batch.column(2)):
+            for start, skipped, data, offsets in overlapping_pieces(batch.column(2)):
                 row, anchor, stretch, first, last = anchored_stretches(data, offsets)
                 owner = pa.array(row + start)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(stretch.view(np.int64)), batch.column(0).take(owner),
-                     batch.column(1).take(owner), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+                     batch.column(1).take(owner), pa.array((first + skipped).astype(np.int32)),
+                     pa.array((last + skipped).astype(np.int32))],
                     names=["anchor", "stretch", "doc", "version", "first", "last"])
 
     return docs.mapInArrow(run, "anchor long, stretch long, doc long, version long, first int, last int")
@@ -231,10 +249,10 @@ def remove_repeated_substrings(docs: DataFrame, group_limit: int = GROUP_LIMIT)
     as empty, repeated rows as copies of each other.
     """
     keyed = _keyed(docs)
-    stretches = _stretches(keyed)
-    groups = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
-    repeated = materialise(stretches.join(groups.filter("n > 1"), "anchor")
-                           .withColumn("alike", F.col("low") == F.col("high")).drop("n", "low", "high"))
+    stretches = materialise(_stretches(keyed))
+    groups = materialise(stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("stretch") == F.max("stretch")).alias("alike"))
+                         .filter("n > 1"))
+    repeated = materialise(join_counted_keys(stretches, groups, "anchor").drop("n"))
     mixed = repeated.filter(~F.col("alike"))
     place = F.struct("doc", "version", "first", "last")
     contents = mixed.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("p"))
@@ -256,15 +274,15 @@ def remove_repeated_substrings(docs: DataFrame, group_limit: int = GROUP_LIMIT)
         for batch in batches:
             out = []
             for doc_id, text, starts in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
-                edges = np.zeros(len(data) + 1, np.int64)
-                if starts:
-                    np.add.at(edges, [s["first"] for s in starts], 1)
-                    np.add.at(edges, [s["last"] + LENGTH for s in starts], -1)
-                gone = np.cumsum(edges)[:-1] > 0
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if starts else data
-                spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
-                out.append((doc_id, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
+                data, digest, at, removed, spans = text.encode(), hashlib.sha256(), 0, 0, 0
+                for first, last in sorted((s["first"], s["last"]) for s in starts or ()):
+                    if first > at or not spans:
+                        digest.update(data[at:first])
+                        spans, at = spans + 1, first
+                    end = max(at, last + LENGTH)
+                    removed, at = removed + end - at, end
+                digest.update(data[at:])
+                out.append((doc_id, len(data), removed, spans, digest.hexdigest()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (*[pa.int64()] * 4, pa.string()))],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
