@@ -4,7 +4,8 @@ Every source is wanted in proportion to its weight, but no text is repeated more
 ``epochs`` times.  Sources that would exceed their limit are clamped there, and what they
 leave is shared among the others by weight until nobody exceeds the limit.  A source taken
 2.3 times gives every document twice and a seeded choice of documents once more, whose
-words add up to the missing 0.3; the last of them gives only as many words as are missing.
+words add up to the missing 0.3.  Of the last of them only some words may be missing: they are
+counted, but the mix itself takes that document whole or not at all, whichever is nearer.
 """
 
 from __future__ import annotations
@@ -93,19 +94,15 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                     epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as the mix repeats it, with the same columns.
+    """The mix itself: the rows of ``docs``, each as often as the mix repeats it, unchanged.
 
-    A partial repetition holds the first words of the text, joined by single spaces; ``n_chars`` follows it.
+    The last document that a source needs only in part is repeated once more if at least half of its words are missing.
+    Rows without words follow the others by chance; null texts stay null.
     """
     sized = materialise(docs.select(F.col("source").alias("group"), _place(seed).alias("position"),
                                     _words(F.col("text")).alias("weight")))
     table = _source_table(sized, weights, share, epochs)
     planned = _plan(docs.withColumn("_place", _place(seed)).withColumn("_size", _words(F.col("text"))), table, "source", "_place", "_size")
-    part = F.expr(f"array_join(slice(regexp_extract_all(text, '{WORD.replace(chr(92), chr(92) * 2)}', 0), 1, int(_more)), ' ')")
-    repeated = planned.withColumn("_take", F.explode(F.concat(
-        F.array_repeat(F.lit(False), F.col("_copies")), F.array_repeat(F.lit(True), (F.col("_more") > 0).cast("int")))))
-    text = F.when(F.col("_take"), part).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.when(F.col("_take"), F.length(part)).otherwise(F.col("n_chars"))} \
-        if "n_chars" in docs.columns else {"text": text}
-    return repeated.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col(f"`{c}`")
-                             for c in docs.columns])
+    more = ((F.col("_more") > 0) & (2 * F.col("_more") >= F.col("_size"))).cast("int")
+    repeated = planned.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies") + more)))
+    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -45,14 +45,19 @@ def simhash(text: str | None, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) for every row; ``fp`` holds the 64 bits as a signed long."""
+    """(doc_id, version, fp) for every row; ``version`` is a hash of the text, ``fp`` holds the 64 bits as a signed long."""
 
     def run(batches):
         for batch in batches:
-            fps = np.array([simhash(t.as_py(), size) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(fps)], names=["doc_id", "fp"])
+            fps = np.array([simhash(t.as_py(), size) for t in batch.column(2)], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), batch.column(1), pa.array(fps)],
+                                             names=["doc_id", "version", "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
+    return docs.select("doc_id", _version().alias("version"), "text").mapInArrow(run, "doc_id long, version long, fp long")
+
+
+def _version():
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def part_masks(parts: int) -> np.ndarray:
@@ -140,14 +145,8 @@ def _links(keyed: DataFrame) -> DataFrame:
             .select("fps").mapInArrow(run, "src long, dst long"))
 
 
-def near_duplicate_classes(docs: DataFrame, size: int = SHINGLE_WORDS, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """Return (doc_id, fingerprint, component_id) for every row of ``docs``.
-
-    Documents are linked when their fingerprints differ in at most ``MAX_BITS`` bits; ``component_id`` is the
-    smallest ``doc_id`` reachable over links.  Null and empty texts have fingerprint zero and are linked like any
-    other.  Repeated rows stay; a component whose ids are all null has a null ``component_id``.
-    """
-    prints = materialise(fingerprints(docs, size))
+def _linked(prints: DataFrame, group_limit: int) -> DataFrame:
+    """(fp, first, label) for every fingerprint: its smallest ``doc_id``, and a label that linked fingerprints share."""
     distinct = prints.select("fp").distinct()
     keyed = _meet(distinct, COARSE_PARTS)
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -157,20 +156,36 @@ def near_duplicate_classes(docs: DataFrame, size: int = SHINGLE_WORDS, group_lim
     if not crowded.isEmpty():
         links = links.unionByName(_links(_meet(crowded, FINE_PARTS)))
     groups = connected_components(links.distinct())
-    smallest = (prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-                .join(groups.select(F.col("id").alias("fp"), "label"), "fp", "left")
-                .select("fp", "first", F.coalesce("label", "fp").alias("label")))
+    return (prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
+            .join(groups.select(F.col("id").alias("fp"), "label"), "fp", "left")
+            .select("fp", "first", F.coalesce("label", "fp").alias("label")))
+
+
+def near_duplicate_classes(docs: DataFrame, size: int = SHINGLE_WORDS, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """Return (doc_id, fingerprint, component_id) for every row of ``docs``.
+
+    Documents are linked when their fingerprints differ in at most ``MAX_BITS`` bits; ``component_id`` is the
+    smallest ``doc_id`` reachable over links.  Null and empty texts have fingerprint zero and are linked like any
+    other.  Repeated rows stay; a component whose ids are all null has a null ``component_id``.
+    """
+    prints = materialise(fingerprints(docs, size))
+    smallest = _linked(prints, group_limit)
     component = smallest.groupBy("label").agg(F.min("first").alias("component_id"))
     classes = smallest.join(component, "label").select("fp", "component_id")
     return (prints.join(classes, "fp")
             .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate component, with all its columns.
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, group_limit: int = GROUP_LIMIT) -> DataFrame:
+    """Keep one document of each near-duplicate component, with all its columns.
 
-    Of repeated rows with that id one is kept.  Rows without an id cannot be told apart and all stay.
+    It is the one with the smallest ``doc_id``, rows without an id coming last, and of several texts with that id the
+    one with the smallest hash.  Of repeated rows one is kept.  Null and empty texts are copies of each other.
     """
-    keep = near_duplicate_classes(docs, size).filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    known = docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.filter(F.col("doc_id").isNull()))
+    prints = materialise(fingerprints(docs, size))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "version")
+    keep = (prints.join(_linked(prints, group_limit).select("fp", "label"), "fp").groupBy("label").agg(F.min(order).alias("k"))
+            .select(F.col("k.doc_id").alias("_id"), F.col("k.version").alias("_version")))
+    rows = docs.withColumn("_key", _version())
+    kept = rows.join(keep, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_version")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lodestar.llm import substring_dedup
@@ -126,8 +127,14 @@ def test_mixture(docs, empty):
         target[source[r.doc_id]] = r.target
     assert all(abs(taken[s] - target[s]) <= 3 for s in target)
     mixed = mixed_documents(docs)
-    assert mixed.schema == docs.schema or mixed.columns == docs.columns
-    assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in rows)
+    assert mixed.schema == docs.schema
+    given, copies, words = {tuple(r) for r in docs.collect()}, mixed.collect(), Counter()
+    for r in copies:
+        words[r.source] += len((r.text or "").split())
+    # Every text is whole, and each source ends within half a document of its target.
+    assert {tuple(r) for r in copies} <= given
+    longest = max(len((r.text or "").split()) for r in docs.collect())
+    assert all(abs(words[s] - target[s]) <= longest / 2 + 1 for s in target)
     assert mixture(empty).count() == mixed_documents(empty).count() == 0
 
 
@@ -185,6 +192,19 @@ def test_repeated_substrings(docs, empty, limit):
     assert substring_dedup.remove_repeated_substrings(empty).count() == 0
 
 
+def test_pieces_of_long_texts_hold_every_string_once():
+    text = np.frombuffer(prose(3000, "long").encode(), np.uint8)
+
+    def starts(size):
+        found = []
+        for row, skipped, data, offsets in substring_dedup.overlapping_pieces(pa.array([text.tobytes(), b"short"], pa.binary()), size):
+            own, anchor, _, first, last = substring_dedup.anchored_stretches(data, offsets)
+            found += [(r + row, a, i + skipped) for r, a, f, l in zip(own.tolist(), anchor.tolist(), first, last) for i in range(f, l + 1)]
+        return found
+
+    assert starts(1000) == starts(10**6) and len(starts(1000)) == len(text) - substring_dedup.LENGTH + 1
+
+
 def test_suffix_order():
     for seed in range(60):
         text = "".join(random.Random(seed).choices("abé", k=80)).encode()
@@ -220,3 +240,10 @@ def test_pipeline_filters(docs, empty):
     assert drop_near_duplicates(docs).columns == docs.columns
     kept = [r.doc_id for r in drop_near_duplicates(docs).collect()]
     assert 3 in kept and 19 not in kept and kept.count(2) == 1 and drop_near_duplicates(empty).count() == 0
+
+
+def test_one_document_stays_of_each_near_duplicate_group(spark):
+    long = prose(400, "near")
+    rows = [(None, long), (None, long), (7, long + " more"), (7, prose(300, "other")), (7, prose(300, "other")), (None, "single text")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[2], rows[3], rows[5]])
