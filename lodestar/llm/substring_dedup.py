@@ -252,7 +252,7 @@ def remove_repeated_substrings(docs: DataFrame, group_limit: int = GROUP_LIMIT)
     stretches = materialise(_stretches(keyed))
     groups = materialise(stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("stretch") == F.max("stretch")).alias("alike"))
                          .filter("n > 1"))
-    repeated = materialise(join_counted_keys(stretches, groups, "anchor").drop("n"))
+    repeated = materialise(join_counted_keys(stretches, groups, ["anchor"]).drop("n"))
     mixed = repeated.filter(~F.col("alike"))
     place = F.struct("doc", "version", "first", "last")
     contents = mixed.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("p"))
@@ -263,8 +263,8 @@ def remove_repeated_substrings(docs: DataFrame, group_limit: int = GROUP_LIMIT)
     if not crowded.isEmpty():
         found = found.unionByName(_hashed_groups(_contents(keyed, crowded)))
     whole = F.array(F.struct("first", "last"))
-    single = (mixed.join(contents.select("anchor", "stretch", "copies"), ["anchor", "stretch"])
-              .join(found, ["anchor", "stretch"], "left")
+    settled = materialise(contents.select("anchor", "stretch", "copies").join(found, ["anchor", "stretch"], "left"))
+    single = (join_counted_keys(mixed, settled, ["anchor", "stretch"], "copies")
               .select("doc", "version", F.when(F.col("copies") > 1, whole).otherwise(F.transform("found", lambda r: F.struct(
                   (r["first"] + F.col("first")).alias("first"), (r["last"] + F.col("first")).alias("last")))).alias("covered")))
     covered = (repeated.filter("alike").select("doc", "version", whole.alias("covered")).unionByName(single)
