@@ -11,7 +11,7 @@ executor be replaced without replaying earlier rounds.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -189,3 +189,27 @@ def triangle_count(edges: DataFrame) -> DataFrame:
               .join(out.select(F.col("src").alias("dst"), F.col("out").alias("out_v")), "dst")
               .select(F.size(F.array_intersect("out_u", "out_v")).cast("long").alias("t")))
     return closed.agg(F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("triangles"))
+
+
+def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """(id, core) for every vertex on an edge: the largest k such that it belongs to a set whose members each have at
+    least k neighbours in the set.
+
+    Every vertex starts from its degree and then takes, round after round, the largest h for which h of its neighbours
+    still have at least h, until nothing changes.  Neighbours are counted by value before they meet, so a vertex with
+    many neighbours costs no more than its own number of different values.  Raises ``NotConverged`` rather than return
+    numbers that are not final.
+    """
+    links = _static(symmetric(edges), "src")
+    state = _cut(links.groupBy("src").agg(F.count(F.lit(1)).alias("core")).withColumnRenamed("src", "id"))
+    upward = Window.partitionBy("src").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    for _ in range(max_rounds):
+        counted = (links.join(state.select(F.col("id").alias("dst"), F.col("core").alias("_other")), "dst")
+                   .join(state.select(F.col("id").alias("src"), F.col("core").alias("old")), "src")
+                   .groupBy("src", "old", F.least("_other", "old").alias("value")).agg(F.count(F.lit(1)).alias("n")))
+        best = F.max(F.least("value", "_atleast")).alias("core")
+        after = _cut(counted.withColumn("_atleast", F.sum("n").over(upward)).groupBy("src", "old").agg(best))
+        if after.filter("core <> old").isEmpty():
+            return after.select(F.col("src").alias("id"), "core")
+        state = after.select(F.col("src").alias("id"), "core")
+    raise NotConverged(f"core numbers did not settle in {max_rounds} rounds")

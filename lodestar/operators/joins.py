@@ -17,7 +17,7 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return df
 
 
-def join_counted_keys(rows: DataFrame, keys: DataFrame, on: str, count: str = "n") -> DataFrame:
+def join_counted_keys(rows: DataFrame, keys: DataFrame, on: list[str], count: str = "n") -> DataFrame:
     """Inner join of ``rows`` with ``keys``, which has one row for each key and in ``count`` how many ``rows`` share it.
 
     Keys that hold more than a quarter of an average partition are broadcast, so no task gets all rows of a common one.
@@ -26,5 +26,5 @@ def join_counted_keys(rows: DataFrame, keys: DataFrame, on: str, count: str = "n
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = (keys.agg(F.sum(count)).first()[0] or 0) / (4 * parts)
     common = F.broadcast(keys.filter(F.col(count) > share))
-    rest = rows.join(common.select(on), on, "left_anti").join(keys.filter(F.col(count) <= share), on)
+    rest = rows.join(common.select(*on), on, "left_anti").join(keys.filter(F.col(count) <= share), on)
     return rows.join(common, on).unionByName(rest)

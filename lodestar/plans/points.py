@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import kmeans, knn
-from ..session import work_dir
+from ..operators import density, kmeans, knn
+from ..session import materialise, work_dir
 from ..sources.tables import read_table
 
 INF = float("inf")
@@ -96,6 +96,12 @@ def points_class_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sqrt(F.var_pop("x") + F.var_pop("y")).alias("rms"))
 
 
+def points_density_clusters(spark: SparkSession, base_dir: str, scale: float = 180.0, fewest: int = 20) -> DataFrame:
+    """Density clusters of the points; the radius ``scale`` / sqrt(number of points) keeps their shape as points are added."""
+    points = materialise(_points(spark, base_dir).select("point_id", "x", "y"))
+    return density.density_clusters(points, scale / max(points.count(), 1) ** 0.5, fewest)
+
+
 # Reference SQL (DuckDB) for the per-class point profile.
 CLASS_PROFILE_SQL = r"""
 WITH p AS (SELECT point_id, any_value(coords) AS coords, any_value(label) AS label FROM cluster_points
