@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import letter_runs
-from ..operators import graph, kmeans
+from ..operators import graph, kmeans, neighbours
 from ..operators import naive_bayes as nb
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import top_k_per_group
@@ -182,6 +182,14 @@ def valid_embeddings(embeddings: DataFrame) -> DataFrame:
         F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vec"))
 
 
+def similar_vectors(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most similar vectors of every embedding by cosine; rows that are not finite or all zero are left out."""
+    finite = F.forall("embedding", lambda v: ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
+    vectors = valid_embeddings(read_table(spark, base_dir, "embeddings").filter(finite)).dropDuplicates(["id"])
+    return neighbours.similar_vectors(vectors, k).select(
+        F.col("id").alias("vec_id"), "rank", F.col("neighbour").alias("neighbour_id"), "similarity")
+
+
 def embeddings_kmeans(spark: SparkSession, base_dir: str, k: int = 10, rounds: int = 5) -> DataFrame:
     """Lloyd k-means over the embeddings, seeded with the k smallest vec_id vectors."""
     vectors = valid_embeddings(read_table(spark, base_dir, "embeddings"))
