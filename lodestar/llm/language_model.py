@@ -8,8 +8,12 @@ share among the words of its id, with a part kept for new words, which a letter
 Attention reads windows of ``WINDOW`` ids that overlap by half, and scores the second half of
 each, so every word is scored once with at least half a window of context.
 
-Counts and attention weights learn from all words of all training texts.  For the weights, each
-task trains on all windows of its own texts, and the tasks' weights are averaged.
+The letter model's share of a group of endings is added up exactly, so the probabilities of all
+possible words come to at most one.
+
+Counts and attention weights learn from all words of all training texts.  For the weights, the
+windows are dealt into parts whose number follows from the data alone, each part is trained on
+in one task, and the parts' weights are averaged.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ ROUNDS = 2
 STEP_WINDOWS = 256
 SCORE_WINDOWS = 128  # computed at once, so that their arrays stay in the processor's cache
 MOST_STEPS, LEAST_STEPS = 2000, 80
+PART_WINDOWS = 250_000  # trained on in one task
 SEEN_OFTEN = 3  # words seen less often share their ids with new words
 DISCOUNT = 0.7  # taken from the count of each such word for new ones
 SYMBOLS = 48  # letters that the letter model tells apart
@@ -182,6 +187,44 @@ def windows_of(ids: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray,
     return line[at[:, None] + np.arange(WINDOW + 1)], count, first[row] * HALF + inner
 
 
+def group_shares(table: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """The probability that a word spelled by the letter model belongs to each group of endings.
+
+    ``table`` holds the probability of each symbol after each context, ``byte`` that of each byte among those of its
+    symbol.  Contexts are followed letter by letter until no words go on, which adds up how words end.
+    """
+    going, ends = np.zeros(len(table)), np.zeros(len(table))
+    going[0] = 1.0
+    for _ in range(2000):
+        ends += going * table[:, 0]
+        step = (going[:, None] * table).reshape(SYMBOLS, -1, SYMBOLS)
+        step[:, :, 0] = 0
+        going = step.sum(0).ravel()
+        if going.sum() < 1e-6:
+            break
+    ends[0] = 0  # a word has letters
+    ends = (ends / ends.sum()).reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+    mark = np.arange(256) < 97
+    last, before = np.arange(256)[:, None], np.arange(256)[None, :]
+    both = byte[:, None] * byte[None, :]
+
+    def pairs(two: np.ndarray) -> np.ndarray:
+        """Probability of each (last, second last) byte where ``two`` gives it for symbols; a single byte stands twice."""
+        found = two[BYTE_SYMBOLS[before], BYTE_SYMBOLS[last]] * both
+        found[np.arange(256), np.arange(256)] += two[0, BYTE_SYMBOLS] * byte
+        return found
+
+    plain = pairs(ends.sum(0))
+    single = ends[0, 0, BYTE_SYMBOLS] * byte
+    plain[mark] = 0
+    plain[np.arange(256), np.arange(256)] += np.where(mark, single, 0)
+    marked = ends * np.bincount(BYTE_SYMBOLS, byte * mark, SYMBOLS)
+    marked[:, 0] = 0  # a mark alone is no ending to be left out
+    total = plain + pairs(marked.sum(2))
+    group = mix(last.astype(np.uint64) * np.uint64(256) + before.astype(np.uint64)) % np.uint64(LEADS)
+    return np.maximum(np.bincount(group.ravel().astype(np.int64), total.ravel(), LEADS), 1e-12)
+
+
 class TextModel:
     """Counts of frequent words, the letter model and attention weights, as one object sent to the tasks."""
 
@@ -200,7 +243,6 @@ class TextModel:
         tokens = np.maximum(groups[:, 0] - np.bincount(leads, counts, LEADS), 0) + 1
         types = np.maximum(groups[:, 1] - np.bincount(leads, minlength=LEADS), 0) + 1
         self.mass = np.log10(tokens)
-        self.new = np.log10(DISCOUNT * types / tokens) - np.log10(types / types.sum())
         # Longer contexts fall back on shorter ones.
         table = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
         for order in range(ORDER + 1):
@@ -213,6 +255,7 @@ class TextModel:
         each[65:91] = 0
         with np.errstate(divide="ignore"):
             self.byte = np.log10(each / np.bincount(BYTE_SYMBOLS, each)[BYTE_SYMBOLS])
+        self.new = np.log10(DISCOUNT * types / tokens) - np.log10(group_shares(table, 10.0**self.byte))
         start = np.random.Generator(np.random.PCG64(7)).normal(0, 0.15, Attention.SIZE)
         mass[OWN_IDS + LEADS:END] = tokens
         mass[END] = texts
@@ -276,7 +319,11 @@ def count_words(texts: DataFrame) -> DataFrame:
             for _, data, offsets in pieces(batch.column(0)):
                 found = Words(data, offsets)
                 key, first, n = np.unique(found.hash, return_index=True, return_counts=True)
-                _, context, symbol, byte = found.letters(first[n == 1])
+                # Letters count for words that stand once in their text, however texts are dealt out.
+                order = np.lexsort((found.hash, found.row))
+                new = np.append(np.diff(found.hash[order]) != 0, True) | np.append(np.diff(found.row[order]) != 0, True)
+                once = order[new & np.append(True, new[:-1])]
+                _, context, symbol, byte = found.letters(once)
                 np.add.at(letters, context * SYMBOLS + symbol, 1)
                 singles += np.bincount(byte[symbol > 0], minlength=256)
                 yield rows(0, key, found.lead[first], n)
@@ -289,7 +336,10 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def learn(training: DataFrame, frequent: int = FREQUENT) -> tuple[TextModel, DataFrame]:
-    """Learn a model from the column ``text`` of all rows; also return the counts of all words (key, n)."""
+    """Learn a model from the column ``text`` of all rows; also return the counts of all words (key, n).
+
+    Further columns only tell equal texts apart, so that they are dealt to different tasks.
+    """
     counted = materialise(count_words(training))
     vocabulary = counted.filter("kind = 0")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -314,12 +364,19 @@ def train_attention(model: TextModel, training: DataFrame) -> None:
 
     def cut(batches):
         for batch in batches:
-            for _, data, offsets in pieces(batch.column(0)):
+            for start, data, offsets in pieces(batch.column(1)):
                 found, rows = Words(data, offsets), len(offsets) - 1
-                windows, _, _ = windows_of(*shared.value.sequence(shared.value.look_up(found)[2], found.row, rows), rows)
-                yield pa.RecordBatch.from_arrays([pa.array([windows.tobytes()], pa.binary())], names=["windows"])
-
-    windows = materialise(training.select("text").mapInArrow(cut, "windows binary"))
+                windows, count, _ = windows_of(*shared.value.sequence(shared.value.look_up(found)[2], found.row, rows), rows)
+                edges = np.cumsum(np.append(0, count)).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, rows), pa.array(count.astype(np.int64)),
+                     pa.array([windows[i:j].tobytes() for i, j in zip(edges, edges[1:])], pa.binary())], names=["key", "n", "windows"])
+
+    keyed = training.select(F.xxhash64(*training.columns).alias("key"), "text")
+    # A text has a window for every HALF words.
+    parts = 1 + int(model.training_tokens / HALF) // PART_WINDOWS
+    windows = materialise(keyed.mapInArrow(cut, "key long, n long, windows binary").repartition(parts, "key")
+                          .sortWithinPartitions("key").select("windows"))
     for _ in range(ROUNDS):
         weights = model.attention
 
@@ -354,7 +411,7 @@ def score_texts(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     learns from all documents that are not held out.  Null texts count as empty; repeated rows stay.
     """
     rows = docs.select("doc_id", is_held_out().alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
-    model, counts = learn(rows.filter(~F.col("held_out")).select("text"), frequent)
+    model, counts = learn(rows.filter(~F.col("held_out")).select("doc_id", "text"), frequent)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = ("row long, doc_id long, held_out boolean, tokens long, known long, base double, score double, key long, n long, "
               "mass double, spelled double")
