@@ -1,7 +1,7 @@
 """Incremental jobs: merge newly loaded rows into stored state so it equals a full rebuild.
 
 Each store keeps the merged table and the ids of the input rows already
-applied, committed together as one version.  A batch is reduced to rows whose
+applied, committed together as one version.  Merges write in proportion to the batch.  A batch is reduced to rows whose
 ids are not yet applied, so merging the same batch twice adds nothing, and a
 merge stopped half way is simply redone from the last committed version.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedupe import latest_per_key
 from ..session import work_dir
+from ..sources.merge_log import MergeLog
 from ..sources.tables import read_table
 from ..sources.versioned import VersionedStore
 from .corpus import raw_lines
@@ -25,17 +26,13 @@ from .novel import line_words
 CUTOFF = "2026-03-16 00:00:00"
 
 
-def _fresh_lines(store: VersionedStore, batch: DataFrame) -> DataFrame:
-    applied = store.read("line_ids")
-    if applied is None:
-        return batch
-    return batch.join(applied, "line_id", "left_anti")
-
-
-def _union_ids(store: VersionedStore, fresh: DataFrame) -> DataFrame:
-    ids = fresh.select("line_id").distinct()
-    applied = store.read("line_ids")
-    return ids if applied is None else applied.unionByName(ids).distinct()
+def _merge_lines(log: MergeLog, batch: DataFrame, table: str, counted, merge) -> int:
+    """Add ``counted`` of the lines of ``batch`` that no earlier batch held; returns the committed version."""
+    applied = log.stored("line_ids")
+    fresh = batch if applied is None else batch.join(applied, "line_id", "left_anti")
+    version = (log.latest() or 0) + 1
+    log.append(version, {table: (counted(fresh), merge), "line_ids": (fresh.select("line_id").distinct(), lambda ids: ids)})
+    return version
 
 
 # ---------------------------------------------------------------- inverted index
@@ -45,57 +42,59 @@ def postings_of(lines: DataFrame) -> DataFrame:
     return line_words(lines, "file_name").groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"))
 
 
-def merge_postings(store: VersionedStore, batch: DataFrame) -> int:
+def _add_postings(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("word", "file_name").agg(F.sum("n").alias("n"))
+
+
+def merge_postings(log: MergeLog, batch: DataFrame) -> int:
     """Add the postings of the not-yet-indexed lines of ``batch``; returns the committed version."""
-    base = store.latest()
-    fresh = _fresh_lines(store, batch)
-    added = postings_of(fresh)
-    current = store.read("postings")
-    merged = added if current is None else current.unionByName(added)
-    merged = merged.groupBy("word", "file_name").agg(F.sum("n").alias("n"))
-    version = (base or 0) + 1
-    store.commit(version, {"postings": merged, "line_ids": _union_ids(store, fresh)})
-    return version
+    return _merge_lines(log, batch, "postings", postings_of, _add_postings)
+
+
+def stored_postings(log: MergeLog) -> DataFrame:
+    """(word, file_name, n) of all lines merged so far."""
+    return _add_postings(log.stored("postings"))
 
 
 def inverted_index_incremental(spark: SparkSession, base_dir: str, cutoff: str = CUTOFF,
                                out_dir: str | None = None) -> DataFrame:
     """Index lines loaded before ``cutoff``, then merge the later lines into the stored index."""
-    store = VersionedStore(spark, out_dir or work_dir(spark, "inverted_index_incremental"))
+    log = MergeLog(spark, out_dir or work_dir(spark, "inverted_index_incremental"))
     lines = raw_lines(spark, base_dir)
     when = F.lit(cutoff).cast("timestamp_ntz")
-    if store.latest() is None:
-        merge_postings(store, lines.filter(F.col("loaded_at") < when))
-    merge_postings(store, lines.filter(F.col("loaded_at") >= when))
-    return store.read("postings").select("word", "file_name", "n")
+    if log.latest() is None:
+        merge_postings(log, lines.filter(F.col("loaded_at") < when))
+    merge_postings(log, lines.filter(F.col("loaded_at") >= when))
+    return stored_postings(log)
 
 
 # ---------------------------------------------------------------- role network edges
 
-def merge_pairs(store: VersionedStore, batch: DataFrame, roles: DataFrame) -> int:
+def _add_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("role_a", "role_b", "book_id").agg(F.sum("lines").alias("lines"))
+
+
+def merge_pairs(log: MergeLog, batch: DataFrame, roles: DataFrame) -> int:
     """Add co-occurrence counts of the not-yet-counted lines of ``batch``."""
-    base = store.latest()
-    fresh = _fresh_lines(store, batch)
-    added = cooccurrence(line_mentions(fresh, roles))
-    current = store.read("pairs")
-    merged = added if current is None else current.unionByName(added)
-    merged = merged.groupBy("role_a", "role_b", "book_id").agg(F.sum("lines").alias("lines"))
-    version = (base or 0) + 1
-    store.commit(version, {"pairs": merged, "line_ids": _union_ids(store, fresh)})
-    return version
+    return _merge_lines(log, batch, "pairs", lambda lines: cooccurrence(line_mentions(lines, roles)), _add_pairs)
+
+
+def stored_pairs(log: MergeLog) -> DataFrame:
+    """(role_a, role_b, book_id, lines) of all lines merged so far."""
+    return _add_pairs(log.stored("pairs"))
 
 
 def role_network_incremental(spark: SparkSession, base_dir: str, cutoff: str = CUTOFF,
                              out_dir: str | None = None) -> DataFrame:
     """Count co-occurrences on lines before ``cutoff``, then merge the later lines into the edge table."""
-    store = VersionedStore(spark, out_dir or work_dir(spark, "role_network_incremental"))
+    log = MergeLog(spark, out_dir or work_dir(spark, "role_network_incremental"))
     lines = raw_lines(spark, base_dir)
     roles = read_table(spark, base_dir, "role_names")
     when = F.lit(cutoff).cast("timestamp_ntz")
-    if store.latest() is None:
-        merge_pairs(store, lines.filter(F.col("loaded_at") < when), roles)
-    merge_pairs(store, lines.filter(F.col("loaded_at") >= when), roles)
-    return store.read("pairs").select("role_a", "role_b", "book_id", "lines")
+    if log.latest() is None:
+        merge_pairs(log, lines.filter(F.col("loaded_at") < when), roles)
+    merge_pairs(log, lines.filter(F.col("loaded_at") >= when), roles)
+    return stored_pairs(log)
 
 
 # ---------------------------------------------------------------- news upsert

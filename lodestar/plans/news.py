@@ -483,33 +483,43 @@ def stock_news_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return write_news_ingest(spark, raw_news(spark, base_dir), listed(spark, base_dir), target)
 
 
-def headline_topic_clusters(spark: SparkSession, base_dir: str, k: int = 12, seed: int = 11,
-                            top_words: int = 5) -> DataFrame:
-    """Group headlines into ``k`` topics: k-means over L2-normalised TF-IDF vectors of their words.
+def topic_clusters(words: DataFrame, k: int = 12, seed: int = 11, top_words: int = 5) -> DataFrame:
+    """Group articles (news_id, words) into ``k`` topics; returns (news_id, topic, topic_words).
 
-    Words are the non-stop forward-maximum-matching tokens; vectors are hashed
-    term frequencies reweighted by IDF (Spark ML).  Each row also lists the most
-    frequent words of its topic.
+    Every word gets a vector from the words it stands beside (Word2Vec), an article the mean of its words' vectors, and
+    k-means groups the articles by direction.  Single characters and numbers say nothing about a topic and are left out,
+    as are articles without other words.  ``topic_words`` are those most typical of the topic: frequent there, and more
+    so than elsewhere.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import IDF, HashingTF, Normalizer
-
-    seg = segmented(spark, base_dir).select("news_id", "words")
-    seg = seg.filter(F.size("words") > 0)
-    pipeline = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="tfidf"),
-        Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-        KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=20),
-    ])
-    assigned = pipeline.fit(seg).transform(seg).select("news_id", "words", F.col("topic").cast("int"))
-    counts = (assigned.select("topic", F.explode("words").alias("word"))
-              .groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n")))
-    top = top_k_per_group(counts, ["topic"], [F.desc("n"), F.asc("word")], top_words, salt_cols=["word"])
+    from pyspark.ml.feature import Normalizer, Word2Vec
+
+    telling = F.filter("words", lambda w: (F.length(w) > 1) & ~w.rlike(r"^[0-9.%]+$"))
+    # Training reads the words many times.
+    told = materialise(words.select("news_id", telling.alias("words")).filter(F.size("words") > 0))
+    if told.isEmpty():
+        return told.sparkSession.createDataFrame([], "news_id BIGINT, topic INT, topic_words ARRAY<STRING>")
+    vectors = Pipeline(stages=[
+        Word2Vec(inputCol="words", outputCol="mean", vectorSize=32, minCount=1, maxIter=3, numPartitions=8, seed=seed),
+        Normalizer(inputCol="mean", outputCol="features")]).fit(told).transform(told).select("news_id", "words", "features")
+    vectors = materialise(vectors)
+    assigned = materialise(KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed).fit(vectors).transform(vectors)
+                           .select("news_id", "words", F.col("topic").cast("int")))
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").agg(F.count(F.lit(1)).alias("n"))
+    everywhere = counts.groupBy("word").agg(F.sum("n").alias("_all"))
+    sizes = F.broadcast(counts.groupBy("topic").agg(F.sum("n").alias("_size")))  # one row for each topic
+    typical = F.round(F.col("n") * F.log(F.col("n") / F.col("_all") / F.col("_size")) + F.col("n") * F.log(F.lit(float(told.count()))), 6)
+    scored = counts.join(everywhere, "word").join(sizes, "topic").select("topic", "word", typical.alias("weight"))
+    top = top_k_per_group(scored, ["topic"], [F.desc("weight"), F.asc("word")], top_words, salt_cols=["word"])
     summary = top.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("_w")) \
         .select("topic", F.transform("_w", lambda x: x["word"]).alias("topic_words"))
-    return assigned.join(summary, "topic").select("news_id", "topic", "topic_words")
+    return assigned.join(F.broadcast(summary), "topic").select("news_id", "topic", "topic_words")
+
+
+def headline_topic_clusters(spark: SparkSession, base_dir: str, k: int = 12) -> DataFrame:
+    """The topic of every article, by the words of its headline."""
+    return topic_clusters(segmented(spark, base_dir).select("news_id", "words"), k)
 
 
 def trigram_sets(articles: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Merged tables whose merges cost the batch, not the table.
 
 A table is kept as a few parts, each the merge of some batches in a row.  A new batch makes a
-part of its own and takes in the parts before it that hold no more batches than it has taken in
-so far.  So part sizes at least double from the newest to the oldest: a reader combines few
-parts, and a row is rewritten only about log2(batches) times.  The list of parts is committed
+part of its own and takes in the parts before it that have at most twice the rows it holds so
+far.  So a small batch leaves large parts alone, part sizes at least double from the newest to
+the oldest, and both the parts a reader combines and the times a row is rewritten stay few.  The list of parts is committed
 with the version that makes the newest one, so a stopped merge leaves the table as it was.
 """
 
@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import materialise
 from . import fs
 from .versioned import VersionedStore
 
@@ -27,7 +28,7 @@ class MergeLog(VersionedStore):
         self._made: set[int] = set()
 
     def parts(self) -> list[tuple[int, int]]:
-        """(version, number of batches) of every part, oldest first."""
+        """(version, rows that went into it) of every part, oldest first."""
         last = self.latest()
         return [] if last is None else [tuple(p) for p in json.loads(self.note(last))["parts"]]
 
@@ -51,15 +52,16 @@ class MergeLog(VersionedStore):
         ``others`` are small tables that belong to this version alone.  Parts that this object wrote and that the new
         part takes in are removed.
         """
-        kept, batches = self.parts(), 1
+        ready = {name: (materialise(rows), merge) for name, (rows, merge) in added.items()}
+        kept, size = self.parts(), sum(rows.count() for rows, _ in ready.values())
         taken: list[tuple[int, int]] = []
-        while kept and kept[-1][1] <= batches:
+        while kept and kept[-1][1] <= 2 * size:
             taken.append(kept.pop())
-            batches += taken[-1][1]
+            size += taken[-1][1]
         tables = dict(others or {})
-        for name, (rows, merge) in added.items():
+        for name, (rows, merge) in ready.items():
             tables[name] = merge(rows.unionByName(self._union(name, taken))) if taken else rows
-        self.commit(version, tables, json.dumps({"parts": [*kept, (version, batches)], "remark": remark}))
+        self.commit(version, tables, json.dumps({"parts": [*kept, (version, size)], "remark": remark}))
         for old, _ in taken:
             if old in self._made:
                 fs.remove_folder(self.spark, self._folder(old))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lodestar.plans import incremental as I
 from lodestar.plans.roles import cooccurrence, line_mentions
+from lodestar.sources.merge_log import MergeLog
 from lodestar.sources.tables import read_table
 from lodestar.sources.versioned import VersionedStore
 
@@ -17,27 +18,28 @@ def _same(a, b):
 def test_incremental_index_equals_full_build_and_is_idempotent(spark, data_dir, scratch):
     base = os.path.join(data_dir, "odd")
     lines = read_table(spark, base, "novel_lines")
-    store = VersionedStore(spark, f"{scratch}/index")
+    store = MergeLog(spark, f"{scratch}/index")
     cut = F.lit(I.CUTOFF).cast("timestamp_ntz")
     I.merge_postings(store, lines.filter(F.col("loaded_at") < cut))
     batch = lines.filter(F.col("loaded_at") >= cut)
     I.merge_postings(store, batch)
-    merged = store.read("postings")
-    assert _same(merged, I.postings_of(lines))
+    assert _same(I.stored_postings(store), I.postings_of(lines))
     I.merge_postings(store, batch)
-    assert _same(store.read("postings"), merged)
+    assert _same(I.stored_postings(store), I.postings_of(lines))
+    # A batch without new lines writes no rows.
+    assert store.read("postings", store.latest()).count() == 0
 
 
 def test_incremental_edges_equal_full_recount(spark, data_dir, scratch):
     base = os.path.join(data_dir, "odd")
     lines = read_table(spark, base, "novel_lines")
     roles = read_table(spark, base, "role_names")
-    store = VersionedStore(spark, f"{scratch}/edges")
+    store = MergeLog(spark, f"{scratch}/edges")
     cut = F.lit(I.CUTOFF).cast("timestamp_ntz")
     I.merge_pairs(store, lines.filter(F.col("loaded_at") < cut), roles)
     I.merge_pairs(store, lines.filter(F.col("loaded_at") >= cut), roles)
     I.merge_pairs(store, lines, roles)
-    assert _same(store.read("pairs"), cooccurrence(line_mentions(lines, roles)))
+    assert _same(I.stored_pairs(store), cooccurrence(line_mentions(lines, roles)))
 
 
 def test_store_ignores_uncommitted_versions(spark, scratch):

@@ -36,12 +36,21 @@ def test_merge_log_keeps_few_parts_and_removes_what_it_merged(spark, scratch):
     def total(df):
         return df.groupBy("k").sum("n").withColumnRenamed("sum(n)", "n")
 
+    def batch(first, last):
+        return {"t": (spark.range(first, last).selectExpr("CAST(id % 500 AS INT) AS k", "id AS n"), total)}
+
     log = MergeLog(spark, scratch)
-    for version in range(1, 8):
-        log.append(version, {"t": (spark.createDataFrame([(version % 2, version)], "k int, n long"), total)}, remark=str(version))
-    assert log.parts() == [(4, 4), (6, 2), (7, 1)] and log.remark() == "7"
-    assert log.versions() == [4, 6, 7]
-    assert _rows(total(MergeLog(spark, scratch).stored("t"))) == Counter({(0, 12): 1, (1, 16): 1})
+    log.append(1, batch(0, 1000), remark="first")
+    for version in range(2, 12):
+        log.append(version, batch(1000 + 10 * version, 1010 + 10 * version), remark=str(version))
+        assert log.parts()[0] == (1, 1000) and len(log.parts()) <= 5
+    assert log.remark() == "11" and log.versions() == [v for v, _ in log.parts()]
+    want = Counter()
+    for n in [*range(1000), *range(1020, 1120)]:
+        want[n % 500] += n
+    assert _rows(total(MergeLog(spark, scratch).stored("t"))) == Counter(want.items())
+    log.append(12, batch(5000, 6000))
+    assert log.parts() == [(12, 2100)]
 
 
 def test_sessions_merge_whatever_the_order(spark, scratch):
