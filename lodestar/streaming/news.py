@@ -10,6 +10,7 @@ from ..functions.codes import clean_code, is_six_digits
 from ..functions.text import trim_ws
 from ..operators.dedupe import latest_per_key
 from ..operators.joins import bounded_broadcast
+from ..sources.merge_log import MergeLog
 from ..sources.versioned import VersionedStore
 from .sinks import run_until_done, versioned_batch_writer
 
@@ -26,12 +27,8 @@ def _with_valid_code(rows: DataFrame, stocks: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def _ingest_merge(stocks: DataFrame):
-    def merge(batch: DataFrame, previous, batch_id: int) -> dict[str, DataFrame]:
-        rows = batch.select(*NEWS_COLUMNS)
-        state = rows if previous is None else previous["latest"].unionByName(rows)
-        return {"latest": latest_per_key(state, ["news_id"], ["crawled_at"])}
-    return merge
+def _latest_crawls(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.select(*NEWS_COLUMNS), ["news_id"], ["crawled_at"])
 
 
 def _quarantine_writer(stocks: DataFrame, path: str):
@@ -57,29 +54,29 @@ def clean_news_table(latest: DataFrame, stocks: DataFrame) -> DataFrame:
 def ingest_news_stream(spark: SparkSession, stream: DataFrame, stocks: DataFrame, out_dir: str) -> DataFrame:
     """Drain ``stream`` into the news store, then return the clean table.
 
-    Every micro-batch upserts its crawls into the stored latest-crawl-per-article
-    table (a later crawl replaces an earlier one) and writes its invalid rows with
-    a reason to the quarantine.  Progress lives in the checkpoint folders, so the
+    Every micro-batch adds its latest crawl of each article to the store, where a
+    later crawl replaces an earlier one as parts merge, and writes its invalid rows
+    with a reason to the quarantine.  Progress lives in the checkpoint folders, so the
     job can be stopped and started again any number of times: it resumes after
     the last committed micro-batch and applies each exactly once.
     """
-    store = VersionedStore(spark, f"{out_dir}/store")
-    upsert = versioned_batch_writer(store, _ingest_merge(stocks), ["latest"])
+    log = MergeLog(spark, f"{out_dir}/store")
     quarantine = _quarantine_writer(stocks, f"{out_dir}/quarantine")
 
     def both(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         quarantine(batch, batch_id)
-        upsert(batch, batch_id)
+        if (log.latest() or 0) <= batch_id:
+            log.append(batch_id + 1, {"latest": (_latest_crawls(batch), _latest_crawls)})
         batch.unpersist()
 
     run_until_done(stream.writeStream.foreachBatch(both).option("checkpointLocation", f"{out_dir}/checkpoint"))
-    latest = store.read("latest")
+    latest = log.stored("latest")
     if latest is None:
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
             ("news_id", "BIGINT"), ("stock_code", "STRING"), ("headline", "STRING"), ("source", "STRING"),
             ("url", "STRING"), ("published_at", "TIMESTAMP_NTZ"), ("crawled_at", "TIMESTAMP_NTZ")]))
-    return clean_news_table(latest, stocks)
+    return clean_news_table(_latest_crawls(latest), stocks)
 
 
 # ---------------------------------------------------------------- hourly counts
