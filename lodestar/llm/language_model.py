@@ -381,7 +381,7 @@ def train_attention(model: TextModel, training: DataFrame) -> None:
         weights = model.attention
 
         def run(batches, weights=weights):
-            waiting, result, seen = [], weights, 0
+            waiting, held, result, seen = [], 0, weights, 0
 
             def step():
                 every = np.concatenate(waiting)
@@ -390,8 +390,9 @@ def train_attention(model: TextModel, training: DataFrame) -> None:
             for batch in batches:
                 for some in batch.column(0):
                     waiting.append(np.frombuffer(some.as_py(), np.int16).reshape(-1, WINDOW + 1))
-                    if sum(map(len, waiting)) >= STEP_WINDOWS * MOST_STEPS:
-                        (result, seen), waiting = step(), []
+                    held += len(waiting[-1])
+                    if held >= STEP_WINDOWS * MOST_STEPS:
+                        (result, seen), waiting, held = step(), [], 0
             if waiting:
                 result, seen = step()
             if seen:
