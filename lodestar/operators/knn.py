@@ -1,89 +1,116 @@
-"""Exact k-nearest-neighbour search in the plane with a multi-resolution grid.
-
-Training points are bucketed into square cells.  A query looks at the 3 x 3
-block of cells around it; its k best candidates are final when the k-th
-distance is strictly below the distance from the query to the edge of that
-block (no point outside can be closer, so ties are decided inside).  Queries
-that are not settled retry with cells twice as wide, so sparse regions cost a
-few extra rounds while dense regions finish at once.  Every round is an
-equi-join on cell coordinates: no pairwise product of the tables.
+"""Exact k-nearest-neighbour search in the plane with a packed tree of bounding boxes.
+
+Training points are sorted along a space-filling curve and cut into leaves of equal
+size, so leaves are small where points are dense and wide where they are sparse.
+Groups of leaves form the nodes of the level above.  Queries are packed into blocks in
+the same way, and every block walks down the tree: a node stays while it may hold a
+point closer than the farthest corner of some node with at least k points.  Each level
+is an equi-join on the node; a distance is only computed in the leaves that are left.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import materialise
+from .ranking import global_row_number
+
+LEAF_SIZE = 16
+FANOUT = 32
+# Levels of the tree with at most this many nodes (of 56 bytes) are broadcast.
+BROADCAST_NODES = 100_000
+NO_NEIGHBOURS = "array<struct<d2:double,tid:bigint,label:string>>"
+
+
+def _curve(frame: list[list[float]]) -> Column:
+    """Position of (x, y) on a Z-shaped curve through ``frame``; places outside count as its border."""
+    code = F.lit(0).cast("long")
+    for shift, (name, (low, high)) in enumerate(zip(("x", "y"), frame)):
+        cell = (F.col(name) - low) / ((high - low) or 1.0) * float(2 ** 31)
+        bits = F.greatest(F.lit(0.0), F.least(F.lit(2.0 ** 31 - 1), cell)).cast("long")
+        # Put a zero before every bit.
+        for step, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                           (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, step)).bitwiseAND(F.lit(mask))
+        code = code.bitwiseOR(F.shiftleft(bits, shift))
+    return code
+
+
+def _packed(places: DataFrame, frame: list[list[float]], size: int, name: str, tie: list[str]) -> DataFrame:
+    """Add ``name``: the number of the run of ``size`` neighbouring places that each place belongs to."""
+    numbered = global_row_number(places.withColumn("_curve", _curve(frame)), ["_curve", "x", "y", *tie], "_row")
+    return materialise(numbered.withColumn(name, F.floor((F.col("_row") - 1) / size)).drop("_curve", "_row"))
+
+
+def _boxes(places: DataFrame, group: str) -> DataFrame:
+    return places.groupBy(group).agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"),
+                                     F.max("y").alias("y1"), F.count(F.lit(1)).alias("n"))
 
 
-def nearest(train: DataFrame, queries: DataFrame, k: int, points_per_cell: float = 4.0,
-            max_rounds: int = 64) -> DataFrame:
+def _tree(leaves: DataFrame, count: int) -> list[tuple[DataFrame, int]]:
+    """(nodes, number of nodes) of every level from the leaves up to the root."""
+    levels = [(leaves, count)]
+    while count > 1:
+        leaves = leaves.groupBy(F.floor(F.col("node") / FANOUT).alias("node")).agg(
+            F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1"),
+            F.sum("n").alias("n"))
+        count = -(-count // FANOUT)
+        levels.append((leaves, count))
+    return levels
+
+
+def _promising(pairs: DataFrame, owner: list[str], k: int, low: tuple[str, str], high: tuple[str, str]) -> DataFrame:
+    """Pairs of a query area (``low`` to ``high``) and a node that may hold one of the k nearest points of the area."""
+    near = far = F.lit(0.0)
+    for a, b, start, end in zip(low, high, ("x0", "y0"), ("x1", "y1")):
+        gap = F.greatest(F.col(start) - F.col(b), F.col(a) - F.col(end), F.lit(0.0))
+        reach = F.greatest(F.col(end) - F.col(a), F.col(b) - F.col(start))
+        near, far = near + gap * gap, far + reach * reach
+    bound = F.min(F.when(F.col("n") >= k, far)).over(Window.partitionBy(*owner))
+    return pairs.withColumn("_bound", bound).filter(F.col("_bound").isNull() | (near <= F.col("_bound"))).drop("_bound")
+
+
+def nearest(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(qid, neighbours): the k nearest training points of every query.
 
-    ``train``: (tid, x, y, label); ``queries``: (qid, x, y).  ``neighbours`` is an
-    array of struct(d2, tid, label) ordered by distance then smaller tid.
+    ``train``: (tid, x, y, label) and ``queries``: (qid, x, y), with finite coordinates.  ``neighbours`` is an
+    array of struct(d2, tid, label) ordered by distance, then smaller tid; it has fewer than k entries only if
+    there are fewer training points.
     """
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"),
-                      F.min("y").alias("y0"), F.max("y").alias("y1")).first()
-    n = stats["n"]
-    if n == 0:
-        return queries.select("qid", F.array().cast("array<struct<d2:double,tid:bigint,label:string>>")
-                              .alias("neighbours"))
-    train_span = max(stats["x1"] - stats["x0"], stats["y1"] - stats["y0"], 1e-9)
-    area = max((stats["x1"] - stats["x0"]) * (stats["y1"] - stats["y0"]), train_span * train_span / n)
-    both = (train.select("x", "y").unionByName(queries.select("x", "y"))
-            .agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
-            .first())
-    # Once cells are this wide, every 3 x 3 block holds every training point.
-    span = max(both["x1"] - both["x0"], both["y1"] - both["y0"], 1e-9)
-    cell = max(math.sqrt(area * points_per_cell / n), 1e-9)
-    train = train.select("tid", "x", "y", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    pending = queries.select("qid", "x", "y")
-    done = []
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    for level in range(max_rounds):
-        size = cell * (2 ** level)
-        covers_all = size >= span
-        cells = train.select("tid", "label", F.col("x").alias("tx"), F.col("y").alias("ty"),
-                             F.floor(F.col("x") / size).alias("cx"), F.floor(F.col("y") / size).alias("cy"))
-        q = pending.select("qid", "x", "y", F.floor(F.col("x") / size).alias("qx"),
-                           F.floor(F.col("y") / size).alias("qy"))
-        # Distance from the query to the border of its 3 x 3 block.
-        margin = F.least(F.col("x") - (F.col("qx") - 1) * size, (F.col("qx") + 2) * size - F.col("x"),
-                         F.col("y") - (F.col("qy") - 1) * size, (F.col("qy") + 2) * size - F.col("y"))
-        probes = q.select("qid", "x", "y", margin.alias("margin"), F.explode(offsets).alias("o"),
-                          "qx", "qy")
-        probes = probes.select("qid", "x", "y", "margin", (F.col("qx") + F.col("o.dx")).alias("cx"),
-                               (F.col("qy") + F.col("o.dy")).alias("cy"))
-        cand = probes.join(cells, ["cx", "cy"]).select(
-            "qid", "margin",
-            F.struct((((F.col("x") - F.col("tx")) ** 2) + ((F.col("y") - F.col("ty")) ** 2)).alias("d2"),
-                     F.col("tid"), F.col("label")).alias("c"))
-        best = cand.groupBy("qid").agg(F.first("margin").alias("margin"),
-                                       F.slice(F.array_sort(F.collect_list("c")), 1, k).alias("neighbours"))
-        best = q.select("qid").join(best, "qid", "left")
-        kth = F.element_at("neighbours", -1)["d2"]
-        settled = F.lit(covers_all) | ((F.size("neighbours") == k) & (kth < F.col("margin") ** 2))
-        best = best.withColumn("_ok", F.coalesce(settled, F.lit(covers_all)))
-        checkpoint_dir(best.sparkSession)
-        best = best.checkpoint(eager=True)
-        done.append(best.filter("_ok").select("qid", F.coalesce("neighbours", F.array().cast(
-            "array<struct<d2:double,tid:bigint,label:string>>")).alias("neighbours")))
-        left = best.filter(~F.col("_ok")).select("qid")
-        if left.limit(1).count() == 0:
-            break
-        pending = pending.join(left, "qid")
-    else:
-        raise RuntimeError(f"nearest-neighbour search did not settle in {max_rounds} rounds")
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
-    return result
+    # Of the points at one place, only the k with the smallest ids can be among the nearest.
+    same_place = Window.partitionBy("x", "y").orderBy("tid")
+    points = (train.select("tid", "x", "y", "label").withColumn("_copy", F.row_number().over(same_place))
+              .filter(F.col("_copy") <= k).drop("_copy"))
+    frame = train.approxQuantile(["x", "y"], [0.01, 0.99], 0.005)
+    if not frame[0]:
+        return queries.select("qid", F.array().cast(NO_NEIGHBOURS).alias("neighbours"))
+    # The frame leaves room around the bulk of the points; a few far ones don't coarsen the curve.
+    frame = [[2 * low - high, 2 * high - low] for low, high in frame]
+    points = _packed(points, frame, max(LEAF_SIZE, k), "node", ["tid"])
+    leaves = materialise(_boxes(points, "node"))
+    levels = _tree(leaves, leaves.count())
+
+    places = _packed(queries.select("x", "y").distinct(), frame, LEAF_SIZE, "block", [])
+    blocks = _boxes(places, "block").select("block", F.col("x0").alias("left"), F.col("x1").alias("right"),
+                                            F.col("y0").alias("bottom"), F.col("y1").alias("top"))
+    root = levels[-1][0]
+    kept = blocks.withColumn("node", F.lit(0).cast("long")).join(F.broadcast(root), "node")
+    for nodes, count in reversed(levels[:-1]):
+        nodes = nodes.withColumn("_parent", F.floor(F.col("node") / FANOUT))
+        parents = kept.select("block", "left", "right", "bottom", "top", F.col("node").alias("_parent"))
+        pairs = parents.join(F.broadcast(nodes) if count <= BROADCAST_NODES else nodes, "_parent").drop("_parent")
+        kept = _promising(pairs, ["block"], k, ("left", "bottom"), ("right", "top"))
+
+    pairs = places.join(kept.drop("left", "right", "bottom", "top"), "block")
+    pairs = _promising(pairs, ["block", "x", "y"], k, ("x", "y"), ("x", "y")).select("x", "y", "node")
+    found = pairs.join(points.select("node", "tid", "label", F.col("x").alias("tx"), F.col("y").alias("ty")), "node")
+    dx, dy = F.col("x") - F.col("tx"), F.col("y") - F.col("ty")
+    found = found.select("x", "y", (dx * dx + dy * dy).alias("d2"), "tid", "label")
+    closest = Window.partitionBy("x", "y").orderBy("d2", "tid")
+    best = (found.withColumn("_rank", F.row_number().over(closest)).filter(F.col("_rank") <= k)
+            .groupBy("x", "y").agg(F.array_sort(F.collect_list(F.struct("d2", "tid", "label"))).alias("neighbours")))
+    return queries.select("qid", "x", "y").join(best, ["x", "y"]).select("qid", "neighbours")
 
 
 def majority_label(neighbours: DataFrame) -> DataFrame:
@@ -94,5 +121,3 @@ def majority_label(neighbours: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("votes"), F.min("c.d2").alias("nearest"))
     best = per_label.groupBy("qid").agg(F.min(F.struct((-F.col("votes")).alias("nv"), "nearest", "label")).alias("b"))
     return best.select("qid", F.col("b.label").alias("label"), (-F.col("b.nv")).cast("int").alias("votes"))
-
-

@@ -59,6 +59,31 @@ def test_knn_matches_brute_force(spark):
     assert got == {q[0]: _knn(train, q, 5) for q in queries}
 
 
+def test_nearest_points_with_dense_spots_and_far_outliers(spark):
+    rnd = random.Random(9)
+    train = [(i, 3.0, 4.0, "a") for i in range(3000)]
+    train += [(5000 + i, 3 + rnd.gauss(0, 1e-3), 4 + rnd.gauss(0, 1e-3), rnd.choice("bc")) for i in range(1500)]
+    train += [(9000 + i, rnd.uniform(-90, 90), rnd.uniform(-90, 90), rnd.choice("abc")) for i in range(300)]
+    train += [(20000, 1e6, 1e6, "c"), (20001, -1e9, 0.0, "b")]
+    queries = [(i, rnd.uniform(-99, 99), rnd.uniform(-99, 99)) for i in range(60)]
+    queries += [(100 + i, 3 + rnd.gauss(0, 1e-3), 4 + rnd.gauss(0, 1e-3)) for i in range(30)]
+    queries += [(200, 3.0, 4.0), (201, 3.0, 4.0), (202, 1e6, -1e6), (203, 0.0, 1e12)]
+    found = knn.nearest(spark.createDataFrame(train, "tid long, x double, y double, label string"),
+                        spark.createDataFrame(queries, "qid long, x double, y double"), 5)
+    got = {r["qid"]: [n["tid"] for n in r["neighbours"]] for r in found.collect()}
+    assert got == {q: [t[0] for t in sorted(train, key=lambda t: ((t[1] - x) ** 2 + (t[2] - y) ** 2, t[0]))[:5]]
+                   for q, x, y in queries}
+
+
+def test_nearest_points_with_few_or_no_training_points(spark):
+    queries = spark.createDataFrame([(1, 0.0, 0.0), (2, 5.0, 5.0)], "qid long, x double, y double")
+    train = spark.createDataFrame([(1, 4.0, 4.0, "a"), (2, 1.0, 1.0, "b")], "tid long, x double, y double, label string")
+    got = {r["qid"]: [n["tid"] for n in r["neighbours"]] for r in knn.nearest(train, queries, 5).collect()}
+    assert got == {1: [2, 1], 2: [1, 2]}
+    assert [r["neighbours"] for r in knn.nearest(train.limit(0), queries, 5).collect()] == [[], []]
+    assert knn.nearest(train, queries.limit(0), 5).count() == 0
+
+
 def test_naive_bayes_matches_reference(spark):
     train = [(1, 0, "a a b"), (2, 0, "a c"), (3, 1, "b b d"), (4, 1, "d e"), (5, 1, "e")]
     test = [(10, "a b"), (11, "z z"), (12, "d a")]
