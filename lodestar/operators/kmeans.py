@@ -3,7 +3,7 @@
 The k centres are the only state: they travel inside the plan as literal
 arrays (k * d numbers, bounded by the caller's k), every point is assigned with
 built-in array expressions, and the new centres come back as k * d partial sums
-from a map-side-combined aggregation.  The points are cached once and scanned
+from a map-side-combined aggregation.  The points are written once and scanned
 once per round; nothing per-point reaches the driver.
 """
 
@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialise
+
 
 @dataclass
 class KMeansResult:
@@ -55,7 +56,7 @@ def lloyd(points: DataFrame, initial: list[list[float]], rounds: int) -> KMeansR
 
     ``points``: (id, vec array<double>).
     """
-    data = points.select("id", "vec").persist(StorageLevel.MEMORY_AND_DISK)
+    data = materialise(points.select("id", "vec"))
     centres = [list(map(float, c)) for c in initial]
     k, dim = len(centres), len(centres[0])
     history: list[float] = []

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialise
+
 DEFAULT_SALTS = 16
 
 
@@ -50,11 +51,11 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], name: s
     spark = df.sparkSession
     order = _cols(order_cols)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Written once: the sizes and the numbered rows must come from one and the same cut.
+    tagged = materialise(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     # One row per partition: its size and first id.  The number of partitions bounds it.
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     offsets = sizes.withColumn(
@@ -64,3 +65,16 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str | Column], name: s
                 .withColumn(name, F.col("_base") + F.col("_mid") - F.col("_first") + F.lit(1))
                 .drop("_pid", "_mid", "_first", "_base"))
     return numbered
+
+
+def group_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
+                     name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its group under ``order_cols`` (a total order there).
+
+    All rows are numbered together, group after group, and every group subtracts its first number, so one large
+    group is sorted by many tasks.
+    """
+    numbered = materialise(global_row_number(df, [*group_cols, *order_cols], "_row"))
+    first = numbered.groupBy(*[F.col(c).alias(f"_of_{c}") for c in group_cols]).agg(F.min("_row").alias("_first"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group_cols]
+    return numbered.join(first, same).select(*df.columns, (F.col("_row") - F.col("_first") + 1).alias(name))

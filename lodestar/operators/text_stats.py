@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import bounded_broadcast
-
-
-def document_frequency(postings: DataFrame, term: str = "term") -> DataFrame:
-    """(term, df): documents per term, with map-side partial counting (hot terms stay cheap)."""
-    return postings.groupBy(term).agg(F.count(F.lit(1)).alias("df"))
-
 
 def tfidf(postings: DataFrame, n_docs: int, term: str = "term", tf: str = "tf") -> DataFrame:
     """Add ``df`` and ``score = tf * ln(n_docs / df)`` to one-row-per-(document, term) postings.
 
-    The per-term frequencies are joined back by broadcast while the vocabulary is
-    bounded, so a term found in a third of all documents never forms a hot
-    shuffle partition; above the bound the join is a (skew-split) sort-merge join.
+    Adaptive execution broadcasts the document frequencies while they are small and
+    otherwise splits the partitions of common terms.
     """
-    df = document_frequency(postings, term)
-    joined = postings.join(bounded_broadcast(df), term)
+    # Summing tf >= 1 instead of counting rows keeps tf in the plan, so both sides of the join read one shuffle.
+    df = postings.groupBy(term).agg(F.sum((F.col(tf) >= 1).cast("long")).alias("df"))
+    joined = postings.join(df, term)
     return joined.withColumn("score", F.col(tf) * F.log(F.lit(float(n_docs)) / F.col("df")))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import WS_RUN, trim_ws, ws_tokens
 from ..operators.joins import bounded_broadcast
+from ..operators.ranking import group_row_number
 from ..operators.segmentation import segment
 from ..sources.tables import read_table
 from .corpus import distinct_lines, line_words, raw_lines
@@ -78,8 +78,7 @@ def role_name_discovery(spark: SparkSession, base_dir: str, min_count: int = 3,
     scored = (fresh.join(bounded_broadcast(first), F.substring("word", 1, 1) == F.col("head"))
               .join(bounded_broadcast(size), F.length("word") == F.col("len"))
               .withColumn("score", F.col("p_head") * F.col("p_len") * F.log1p("occurrences")))
-    ranked = scored.withColumn("rank", F.row_number().over(
-        Window.partitionBy("book_id").orderBy(F.desc("score"), F.asc("word"))))
+    ranked = group_row_number(scored, ["book_id"], [F.desc("score"), F.asc("word")])
     return ranked.select("book_id", F.col("word").alias("candidate"), "occurrences", "lines", "score",
                          F.col("rank").cast("int"))
 

@@ -561,6 +561,12 @@ def near_duplicate_texts(sets: DataFrame, threshold: float = 0.8, bands: int = 2
     return verified.filter(F.col("similarity") >= threshold)
 
 
+def headline_owners(articles: DataFrame) -> DataFrame:
+    """(news_id, text): headlines without white space that are long enough to compare."""
+    return articles.select("news_id", F.regexp_replace(F.col("headline"), WS_RUN, "").alias("text")) \
+        .filter(F.length("text") >= 3)
+
+
 def headline_near_duplicates(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of different articles whose headlines have trigram Jaccard similarity >= threshold.
 
@@ -569,8 +575,7 @@ def headline_near_duplicates(spark: SparkSession, base_dir: str, threshold: floa
     every pair of their articles.
     """
     articles = latest_crawl(raw_news(spark, base_dir), ["headline"]).filter(F.col("headline").isNotNull())
-    owners = articles.select("news_id", F.regexp_replace(F.col("headline"), WS_RUN, "").alias("text")) \
-        .filter(F.length("text") >= 3)
+    owners = headline_owners(articles)
     a, b = owners.alias("a"), owners.alias("b")
     same = (a.join(b, (F.col("a.text") == F.col("b.text")) & (F.col("a.news_id") < F.col("b.news_id")))
             .select(F.col("a.news_id").alias("news_a"), F.col("b.news_id").alias("news_b"),
@@ -598,11 +603,20 @@ def duplicate_clusters(pairs: DataFrame) -> DataFrame:
 def headline_duplicate_clusters(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
     """Groups of articles linked by near-duplicate headlines, each with its representative.
 
-    Links are the pairs of ``headline_near_duplicates``; every article with at least
+    Articles are linked as in ``headline_near_duplicates``; every article with at least
     one near duplicate gets one row.  Keeping only rows with news_id = cluster gives
-    one article per group for a de-duplicated labelling queue.
+    one article per group for a de-duplicated labelling queue.  Articles with the same
+    headline are linked to the first of them, not to each other.
     """
-    return duplicate_clusters(headline_near_duplicates(spark, base_dir, threshold))
+    articles = materialise(latest_crawl(raw_news(spark, base_dir), ["headline"]).filter(F.col("headline").isNotNull()))
+    owners = headline_owners(articles)
+    first = materialise(owners.groupBy("text").agg(F.min("news_id").alias("first")))
+    same = owners.join(first, "text").filter("news_id <> first").select(F.col("first").alias("news_a"),
+                                                                        F.col("news_id").alias("news_b"))
+    close = (near_duplicate_texts(trigram_sets(articles), threshold)
+             .join(first.select(F.col("text").alias("text_a"), F.col("first").alias("news_a")), "text_a")
+             .join(first.select(F.col("text").alias("text_b"), F.col("first").alias("news_b")), "text_b"))
+    return duplicate_clusters(same.unionByName(close.select("news_a", "news_b")))
 
 
 # Reference SQL (DuckDB) for the news table as of 2026-04-01.

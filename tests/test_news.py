@@ -127,6 +127,18 @@ def test_duplicate_clusters_match_union_find(spark):
     assert got == want
 
 
+def test_duplicate_groups_equal_the_groups_of_all_pairs(spark, data_dir, scratch):
+    news = spark.read.parquet(f"{data_dir}/odd/stock_news.parquet")
+    # Made-up copies: the same headline under new ids, and headlines with one more character.
+    same = news.filter("news_id % 3 = 0").withColumn("news_id", F.expr("news_id + 10000000"))
+    near = (news.filter("news_id % 3 < 2").withColumn("news_id", F.expr("news_id + 20000000"))
+            .withColumn("headline", F.concat("headline", F.lit("!"))))
+    news.unionByName(same).unionByName(near).write.parquet(f"{scratch}/stock_news.parquet")
+    want = {tuple(r) for r in N.duplicate_clusters(N.headline_near_duplicates(spark, scratch)).collect()}
+    got = N.headline_duplicate_clusters(spark, scratch).collect()
+    assert len(got) == len(want) > 50 and {tuple(r) for r in got} == want
+
+
 def test_times_do_not_depend_on_the_session_time_zone(spark, data_dir):
     from lodestar.plans import news
 

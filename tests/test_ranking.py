@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lodestar.operators.dedupe import latest_per_key
-from lodestar.operators.ranking import global_row_number, top_k_per_group
+from lodestar.operators.ranking import global_row_number, group_row_number, top_k_per_group
 
 
 def _rows(n=500, seed=3):
@@ -40,3 +40,14 @@ def test_latest_per_key_keeps_newest_version(spark):
     df = spark.createDataFrame(rows, "k long, ver int, payload string")
     got = {r["k"]: (r["ver"], r["payload"]) for r in latest_per_key(df, ["k"], ["ver"]).collect()}
     assert got == {1: (20, "new"), 2: (5, "only"), 3: (1, "x")}
+
+
+def test_group_row_number_matches_a_window(spark):
+    rows = [(None if i % 7 == 0 else i % 3, (i * 37) % 101, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "g int, v int, id int")
+    want = {}
+    for g in {r[0] for r in rows}:
+        for n, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2])), 1):
+            want[r[2]] = n
+    got = {r["id"]: r["rank"] for r in group_row_number(df, ["g"], [F.desc("v"), "id"]).collect()}
+    assert got == want
