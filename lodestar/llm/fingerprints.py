@@ -19,34 +19,39 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .textbytes import SliceHasher, mix, pieces, words
+from .textbytes import hash_runs, mix, pieces, words
 
 LANES = 128
+# Hashed items are spread over their lanes in blocks of this many, 16 MB each.
+BLOCK_ITEMS = 131_072
 NEWLINE = 10
 
 
 def lane_sums(items: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum the +1/-1 lanes of hashed items over consecutive runs that begin at ``starts``."""
-    bits = np.unpackbits(np.stack([items, mix(items + np.uint64(1))], axis=1).view(np.uint8), axis=1)
     sizes = np.diff(np.append(starts, len(items)))
-    return 2 * np.add.reduceat(bits, starts, axis=0, dtype=np.int32) - sizes[:, None].astype(np.int32)
+    sums = np.repeat(-sizes[:, None].astype(np.int32), LANES, axis=1)
+    for first in range(0, len(items), BLOCK_ITEMS):
+        block = items[first:first + BLOCK_ITEMS]
+        bits = np.unpackbits(np.stack([block, mix(block + np.uint64(1))], axis=1).view(np.uint8), axis=1)
+        i, j = np.searchsorted(starts, first, "right") - 1, np.searchsorted(starts, first + len(block), "left")
+        sums[i:j] += 2 * np.add.reduceat(bits, np.maximum(starts[i:j] - first, 0), axis=0, dtype=np.int32)
+    return sums
 
 
 def text_vectors(texts: pa.Array) -> np.ndarray:
     """The fingerprint of every text as a row of 32-bit lanes; null counts as empty."""
     found = []
     for _, data, offsets in pieces(texts):
-        hasher = SliceHasher(data)
         # Paragraphs end at line feeds and at the end of their text.
         breaks = np.flatnonzero(data == NEWLINE)
         row = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, "right") - 1])
         starts = np.concatenate([offsets[:-1], breaks + 1])
         ends = np.concatenate([offsets[1:], breaks])
         starts, ends, row = starts[np.lexsort((starts, row))], ends[np.lexsort((ends, row))], np.sort(row)
-        whole = hasher.slices(starts, ends)
         a, b = words(data, offsets)
         paragraph = np.searchsorted(starts, a, "right") - 1
-        each = hasher.slices(a, b)
+        whole, each = hash_runs(data, (starts, ends), (a, b))
         inside = paragraph[2:] == paragraph[:-2]
         shingles = mix(each[:-2] * np.uint64(3) + mix(each[1:-1] * np.uint64(5) + mix(each[2:])))[inside]
         items = np.concatenate([whole, shingles])

@@ -64,9 +64,13 @@ class SliceHasher:
             cls._powers, cls._inverses = tables
         return cls._powers, cls._inverses
 
+    def weights(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Keyed sum of the bytes of ``data[start:end]`` for each pair of positions."""
+        return (self.sums[end] - self.sums[start]) * self.inverse[start]
+
     def slices(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of ``data[start:end]`` for each pair of positions."""
-        return mix((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
+        return mix(self.weights(start, end) + (end - start).astype(np.uint64))
 
     def windows(self, length: int) -> np.ndarray:
         """Hash of every ``length``-byte string of the data, by its first position."""
@@ -76,6 +80,26 @@ class SliceHasher:
         return mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n] + np.uint64(length))
 
 
+def hash_runs(data: np.ndarray, *runs: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """Hashes as ``SliceHasher.slices`` gives them, for (starts, ends) of ascending slices that do not overlap.
+
+    The data is read in pieces, so a very long text needs little more memory than its slices.
+    """
+    sums = [np.zeros(len(start), np.uint64) for start, _ in runs]
+    for first in range(0, len(data), PIECE_BYTES):
+        hasher = SliceHasher(data[first:first + PIECE_BYTES])
+        last = min(first + PIECE_BYTES, len(data))
+        for total, (start, end) in zip(sums, runs):
+            i, j = np.searchsorted(end, first, "right"), np.searchsorted(start, last, "left")
+            if i < j:
+                part = hasher.weights(np.maximum(start[i:j], first) - first, np.minimum(end[i:j], last) - first)
+                if start[i] < first:
+                    # The slice began in an earlier piece.
+                    part[:1] *= np.uint64(pow(int(BASE), int(first - start[i]), 1 << 64))
+                total[i:j] += part
+    return [mix(total + (end - start).astype(np.uint64)) for total, (start, end) in zip(sums, runs)]
+
+
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 

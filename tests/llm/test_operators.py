@@ -247,3 +247,18 @@ def test_one_document_stays_of_each_near_duplicate_group(spark):
     rows = [(None, long), (None, long), (7, long + " more"), (7, prose(300, "other")), (7, prose(300, "other")), (None, "single text")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(map(tuple, kept)) == Counter([rows[2], rows[3], rows[5]])
+
+
+def test_runs_hash_alike_in_pieces(monkeypatch):
+    from lodestar.llm import fingerprints, textbytes
+
+    text = "one two\n\n" + "long" * 40 + " é x\n" + "a b c " * 30
+    data = np.frombuffer(text.encode(), np.uint8)
+    start, end = textbytes.words(data, np.array([0, len(data)]))
+    whole = textbytes.SliceHasher(data).slices(start, end)
+    texts = pa.array([text, None, "", "a b c", text])
+    vectors = text_vectors(texts)
+    monkeypatch.setattr(textbytes, "PIECE_BYTES", 7)
+    monkeypatch.setattr(fingerprints, "BLOCK_ITEMS", 5)
+    assert (textbytes.hash_runs(data, (start, end))[0] == whole).all()
+    assert (text_vectors(texts) == vectors).all()
