@@ -49,9 +49,9 @@ def _boxes(places: DataFrame, group: str) -> DataFrame:
 
 
 def _tree(leaves: DataFrame, count: int) -> list[tuple[DataFrame, int]]:
-    """(nodes, number of nodes) of every level from the leaves up to the root."""
+    """(nodes, number of nodes) of every level, from the leaves up to one of at most ``FANOUT`` nodes."""
     levels = [(leaves, count)]
-    while count > 1:
+    while count > FANOUT:
         leaves = leaves.groupBy(F.floor(F.col("node") / FANOUT).alias("node")).agg(
             F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1"),
             F.sum("n").alias("n"))
@@ -94,8 +94,9 @@ def nearest(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     places = _packed(queries.select("x", "y").distinct(), frame, LEAF_SIZE, "block", [])
     blocks = _boxes(places, "block").select("block", F.col("x0").alias("left"), F.col("x1").alias("right"),
                                             F.col("y0").alias("bottom"), F.col("y1").alias("top"))
-    root = levels[-1][0]
-    kept = blocks.withColumn("node", F.lit(0).cast("long")).join(F.broadcast(root), "node")
+    # Every block starts from the few nodes at the top.
+    top = [F.struct(*[F.lit(value).alias(name) for name, value in node.asDict().items()]) for node in levels[-1][0].collect()]
+    kept = _promising(blocks.select("*", F.inline(F.array(*top))), ["block"], k, ("left", "bottom"), ("right", "top"))
     for nodes, count in reversed(levels[:-1]):
         nodes = nodes.withColumn("_parent", F.floor(F.col("node") / FANOUT))
         parents = kept.select("block", "left", "right", "bottom", "top", F.col("node").alias("_parent"))
