@@ -10,6 +10,7 @@ from ..functions.codes import clean_code, is_six_digits
 from ..functions.text import trim_ws
 from ..operators.dedupe import latest_per_key
 from ..operators.joins import bounded_broadcast
+from ..session import materialise
 from ..sources.merge_log import MergeLog
 from ..sources.versioned import VersionedStore
 from .sinks import run_until_done, versioned_batch_writer
@@ -116,7 +117,7 @@ def _hourly_merge(store: VersionedStore, lateness_s: int):
         spark = batch.sparkSession
         prior = previous["high_water"].first()["max_published"] if previous is not None else None
         seen = store.read_all("seen")
-        flagged = flag_late(first_arrivals(batch, seen), prior, lateness_s).persist()
+        flagged = materialise(flag_late(first_arrivals(batch, seen), prior, lateness_s))
         on_time = flagged.filter(~F.col("late"))
         added = on_time.groupBy("stock_code", hour_start(F.col("published_at")).alias("hour")).agg(F.count(F.lit(1)).alias("articles"))
         counts = added if previous is None else previous["counts"].unionByName(added) \
