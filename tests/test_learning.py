@@ -127,3 +127,13 @@ def test_sparse_multiply_matches_numpy(spark):
     product = m @ n
     assert set(got) == keys
     assert all(abs(got[key] - product[key]) < 1e-9 for key in keys)
+
+
+def test_multiply_does_not_broadcast_the_copied_cells(spark, scratch):
+    # Only a table on disk has a known size, small enough here for a broadcast.
+    spark.createDataFrame([("M", 0, 1, 2.0), ("N", 1, 0, 3.0)], "matrix string, row_idx long, col_idx long, value double") \
+        .write.parquet(f"{scratch}/cells")
+    df = spark.read.parquet(f"{scratch}/cells")
+    product = matrix.multiply(matrix.cells(df, "M"), matrix.cells(df, "N"))
+    assert "Broadcast" not in product._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in product.collect()] == [(0, 0, 6.0)]
