@@ -21,10 +21,13 @@ BOX = ["x0", "x1", "y0", "y1"]
 
 
 def _around(cells: DataFrame) -> DataFrame:
-    """``cells`` with every cell (nx, ny) that can hold a point within the radius."""
+    """``cells`` with every cell (nx, ny) that can hold a point within the radius.
+
+    The result is 25 times as large as Spark expects, so it is never to be broadcast.
+    """
     steps = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(-2, 3) for j in range(-2, 3)])
     return (cells.withColumn("_s", F.explode(steps)).withColumn("nx", F.col("cx") + F.col("_s.i"))
-            .withColumn("ny", F.col("cy") + F.col("_s.j")).drop("_s"))
+            .withColumn("ny", F.col("cy") + F.col("_s.j")).drop("_s").hint("merge"))
 
 
 def _gap(low: str, high: str, far: bool) -> Column:

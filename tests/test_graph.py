@@ -151,3 +151,10 @@ def test_triangle_count_matches_brute_force(spark):
                if (a, b) in und and (a, c) in und and (b, c) in und)
     got = graph.triangle_count(_edges(spark, pairs)).first()["triangles"]
     assert got == want
+
+
+@pytest.mark.parametrize("search", [graph.connected_components])
+def test_expected_size_does_not_grow_over_the_rounds(spark, search):
+    # A long path takes several rounds, and every join multiplies what Spark expects of its inputs.
+    found = search(_edges(spark, [(i, i + 1) for i in range(12)]))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2 ** 40
