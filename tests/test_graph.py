@@ -153,7 +153,7 @@ def test_triangle_count_matches_brute_force(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("search", [graph.connected_components])
+@pytest.mark.parametrize("search", [graph.connected_components, graph.core_numbers])
 def test_expected_size_does_not_grow_over_the_rounds(spark, search):
     # A long path takes several rounds, and every join multiplies what Spark expects of its inputs.
     found = search(_edges(spark, [(i, i + 1) for i in range(12)]))
