@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import letter_runs
 from ..operators import graph, kmeans, neighbours
 from ..operators import naive_bayes as nb
-from ..operators.joins import bounded_broadcast
+from ..operators.joins import bounded_broadcast, spread
 from ..operators.ranking import top_k_per_group
 from ..operators.text_stats import tfidf
 from ..session import materialise
@@ -122,13 +122,17 @@ def copurchase(lineitem: DataFrame) -> DataFrame:
 
     The basket self-join is keyed by order; adaptive execution splits an order
     whose partition is skewed, and each output pair is produced exactly once.
+    The pairs outnumber the lines several times, so they are counted first and
+    dealt to tasks by their own number.
     """
     baskets = lineitem.filter(F.col("l_orderkey").isNotNull() & F.col("l_partkey").isNotNull()) \
         .select(F.col("l_orderkey").alias("o"), F.col("l_partkey").alias("p")).distinct()
     a, b = baskets.alias("a"), baskets.alias("b")
     pairs = a.join(b, (F.col("a.o") == F.col("b.o")) & (F.col("a.p") < F.col("b.p"))) \
         .select(F.col("a.p").alias("src"), F.col("b.p").alias("dst"))
-    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+    sizes = baskets.groupBy("o").agg(F.count(F.lit(1)).alias("n"))
+    number = sizes.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+    return spread(pairs, number, "src", "dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def _edges(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 import itertools
 import random
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators import graph
+from lodestar.operators import graph, joins
+from lodestar.plans.shared import copurchase
 
 
 def _edges(spark, pairs):
@@ -153,6 +154,15 @@ def test_triangle_count_matches_brute_force(spark):
     assert got == want
 
 
+def test_copurchase_pairs_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    lines = spark.createDataFrame([(o, p) for o in range(10) for p in range(o, o + 20)] * 2, "l_orderkey long, l_partkey long")
+    pairs = copurchase(lines)
+    assert pairs.rdd.getNumPartitions() == 19  # 10 orders of 190 pairs
+    want = Counter(pair for o in range(10) for pair in itertools.combinations(range(o, o + 20), 2))
+    assert {(r["src"], r["dst"]): r["weight"] for r in pairs.collect()} == want
+
+
 @pytest.mark.parametrize("search", [graph.connected_components, graph.core_numbers])
 def test_expected_size_does_not_grow_over_the_rounds(spark, search):
     # A long path takes several rounds, and every join multiplies what Spark expects of its inputs.
