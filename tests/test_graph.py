@@ -5,7 +5,7 @@ from collections import Counter, defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.operators import graph, joins
+from lodestar.operators import graph, joins, triangles
 from lodestar.plans.shared import copurchase
 
 
@@ -154,6 +154,16 @@ def test_triangle_count_matches_brute_force(spark):
     assert got == want
 
 
+def test_triangle_count_in_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(triangles, "EDGES_HELD", 100)
+    monkeypatch.setattr(triangles, "PAIRS_AT_ONCE", 7)
+    rnd = random.Random(12)
+    und = {tuple(sorted(rnd.sample(range(60), 2))) for _ in range(700)} | {(0, v) for v in range(1, 60)}
+    want = sum((a, b) in und and (a, c) in und and (b, c) in und for a, b, c in itertools.combinations(range(60), 3))
+    assert graph.triangle_count(_edges(spark, sorted(und))).first()["triangles"] == want
+    assert graph.triangle_count(_edges(spark, [(1, 1)])).first()["triangles"] == 0
+
+
 def test_copurchase_pairs_are_dealt_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
     lines = spark.createDataFrame([(o, p) for o in range(10) for p in range(o, o + 20)] * 2, "l_orderkey long, l_partkey long")
