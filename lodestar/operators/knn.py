@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialise
+from .joins import spread
 from .ranking import global_row_number
 
 LEAF_SIZE = 16
 FANOUT = 32
+LEAVES_NEAR = 8  # about so many leaves are searched for one place
 # Levels of the tree with at most this many nodes (of 56 bytes) are broadcast.
 BROADCAST_NODES = 100_000
 NO_NEIGHBOURS = "array<struct<d2:double,tid:bigint,label:string>>"
@@ -105,12 +107,19 @@ def nearest(train: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     pairs = places.join(kept.drop("left", "right", "bottom", "top"), "block")
     pairs = _promising(pairs, ["block", "x", "y"], k, ("x", "y"), ("x", "y")).select("x", "y", "node")
-    found = pairs.join(points.select("node", "tid", "label", F.col("x").alias("tx"), F.col("y").alias("ty")), "node")
-    dx, dy = F.col("x") - F.col("tx"), F.col("y") - F.col("ty")
-    found = found.select("x", "y", (dx * dx + dy * dy).alias("d2"), "tid", "label")
-    closest = Window.partitionBy("x", "y").orderBy("d2", "tid")
-    best = (found.withColumn("_rank", F.row_number().over(closest)).filter(F.col("_rank") <= k)
-            .groupBy("x", "y").agg(F.array_sort(F.collect_list(F.struct("d2", "tid", "label"))).alias("neighbours")))
+    # Each leaf gives its own k nearest points, so only these are shuffled and sorted.
+    members = points.groupBy("node").agg(F.collect_list(F.struct("x", "y", "tid", "label")).alias("members"))
+
+    def measured(point: Column) -> Column:
+        dx, dy = F.col("x") - point["x"], F.col("y") - point["y"]
+        return F.struct((dx * dx + dy * dy).alias("d2"), point["tid"].alias("tid"), point["label"].alias("label"))
+
+    def closest(found: Column) -> Column:
+        return F.slice(F.array_sort(found), 1, k)
+
+    found = pairs.join(members, "node").select("x", "y", closest(F.transform("members", measured)).alias("near"))
+    best = (spread(found, places.count() * LEAVES_NEAR, "x", "y").groupBy("x", "y")
+            .agg(closest(F.flatten(F.collect_list("near"))).alias("neighbours")))
     return queries.select("qid", "x", "y").join(best, ["x", "y"]).select("qid", "neighbours")
 
 
