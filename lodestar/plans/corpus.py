@@ -15,14 +15,25 @@ from ..functions.text import trim_ws, words
 from ..operators.joins import bounded_broadcast
 from ..sources.tables import read_table
 
+# A line holds some hundred words, and a task that counts them remembers each different one.
+LINES_PER_TASK = 50_000
+
 
 def raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "novel_lines")
 
 
 def distinct_lines(lines: DataFrame, *cols: str) -> DataFrame:
-    """One row per line_id with the requested columns (copies are identical)."""
-    return lines.select("line_id", *[c for c in cols if c != "line_id"]).dropDuplicates(["line_id"])
+    """One row per line_id with the requested columns (copies are identical).
+
+    A large corpus is dealt to more tasks than usual, so that each holds at most about ``LINES_PER_TASK`` lines and
+    the memory of what follows in the same task does not grow with the corpus.
+    """
+    asked = lines.select("line_id", *[c for c in cols if c != "line_id"])
+    tasks = -(-lines.count() // LINES_PER_TASK)
+    if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        asked = asked.repartition(tasks, "line_id")
+    return asked.dropDuplicates(["line_id"])
 
 
 def line_words(lines: DataFrame, *keep: str) -> DataFrame:

@@ -25,3 +25,11 @@ def test_distinct_lines_keeps_one_copy_per_line(spark):
 def test_distinct_lines_without_repeats(spark):
     lines = spark.createDataFrame([(1, 1, "x"), (2, 1, "y")], "line_id long, book_id int, text string")
     assert _rows(corpus.distinct_lines(lines, "book_id", "text")) == Counter({(1, 1, "x"): 1, (2, 1, "y"): 1})
+
+
+def test_large_corpus_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "LINES_PER_TASK", 50)
+    lines = spark.range(1000).selectExpr("id % 900 AS line_id", "1 AS book_id", "concat('word ', id % 900) AS text")
+    got = corpus.distinct_lines(lines, "book_id", "text")
+    assert got.rdd.getNumPartitions() == 20
+    assert {r["text"] for r in got.collect()} == {f"word {i}" for i in range(900)} and got.count() == 900
