@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import WS_RUN, trim_ws, ws_tokens
+from ..functions.text import WS_RUN, trim_ws, words, ws_tokens
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import group_row_number
 from ..operators.segmentation import segment
 from ..sources.tables import read_table
-from .corpus import distinct_lines, line_words, raw_lines
+from .corpus import distinct_lines, raw_lines
 from .roles import role_forms
 
 
@@ -67,9 +67,12 @@ def role_name_discovery(spark: SparkSession, base_dir: str, min_count: int = 3,
         (F.count(F.lit(1)) / F.lit(float(total))).alias("p_head"))
     size = names.groupBy(F.length("name").alias("len")).agg(
         (F.count(F.lit(1)) / F.lit(float(total))).alias("p_len"))
-    occ = line_words(lines, "book_id", "line_id")
-    counts = occ.groupBy("book_id", "word").agg(F.count(F.lit(1)).alias("occurrences"),
-                                                F.countDistinct("line_id").alias("lines"))
+    # Sorted, the first of a line's equal words is known on sight, so counting lines needs no memory of them.
+    ordered = distinct_lines(lines, "book_id", "text").select("book_id", F.array_sort(words(F.col("text"))).alias("_words"))
+    marked = F.transform("_words", lambda word, i: F.struct(
+        word.alias("word"), ((i == 0) | (F.get("_words", i - 1) != word)).cast("long").alias("first")))
+    counts = ordered.select("book_id", F.inline(marked)).groupBy("book_id", "word").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("first").alias("lines"))
     counts = counts.filter((F.col("occurrences") >= min_count) & (F.col("lines") >= min_lines))
     known = role_forms(roles).select("book_id", F.col("form").alias("word")).distinct()
     common = lexicon.select(trim_ws(F.col("word")).alias("word")).distinct()
