@@ -1,10 +1,13 @@
 import itertools
+import random
+from pathlib import Path
 
 import pytest
 
 from pyspark.sql import functions as F
 
 from lodestar.plans import news as N
+from lodestar.session import checkpoint_dir
 from lodestar.sources.tables import SCHEMAS
 
 
@@ -169,3 +172,15 @@ def test_polar_words_match_the_contingency_table(spark):
         assert row["chi2"] == pytest.approx(want)
     empty = spark.createDataFrame([], "label int, words array<string>")
     assert N.polar_words(empty).collect() == []
+
+
+def test_near_duplicate_search_writes_little_for_a_text(spark):
+    random.seed(3)
+    # Made-up headlines without meaning.
+    heads = ["".join(chr(0x4E00 + random.randrange(5000)) for _ in range(30)) for _ in range(2000)]
+    articles = spark.createDataFrame(list(enumerate(heads + [heads[0] + "X"])), "news_id long, headline string")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    written = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = written()
+    assert N.near_duplicate_texts(N.trigram_sets(articles)).count() == 1
+    assert 0 < written() - before < 400 * len(heads)
