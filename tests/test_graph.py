@@ -173,6 +173,23 @@ def test_copurchase_pairs_are_dealt_by_their_number(spark, monkeypatch):
     assert {(r["src"], r["dst"]): r["weight"] for r in pairs.collect()} == want
 
 
+def test_core_numbers_send_no_vertex_state_to_the_driver(spark):
+    # Some hundred vertices would fit a broadcast, which passes through the driver in every round.
+    plans = []
+    cut = graph._cut
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().toString())
+        return cut(df, *args)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(graph, "_cut", watched)
+        found = graph.core_numbers(_edges(spark, [(i, i + 1) for i in range(40)]))
+        assert {r["core"] for r in found.collect()} == {1}
+    assert len(plans) < 10  # 20 rounds and the one that confirms them
+    assert not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("search", [graph.connected_components, graph.core_numbers])
 def test_expected_size_does_not_grow_over_the_rounds(spark, search):
     # A long path takes several rounds, and every join multiplies what Spark expects of its inputs.
