@@ -120,13 +120,14 @@ def events_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def copurchase(lineitem: DataFrame) -> DataFrame:
     """(src, dst, weight): parts src < dst sharing ``weight`` distinct orders.
 
-    The basket self-join is keyed by order; adaptive execution splits an order
-    whose partition is skewed, and each output pair is produced exactly once.
+    The lines are dealt by order to as many tasks as their number asks for, and
+    there lose their copies and meet each other, so no task grows with the table.
     The pairs outnumber the lines several times, so they are counted first and
     dealt to tasks by their own number.
     """
-    baskets = lineitem.filter(F.col("l_orderkey").isNotNull() & F.col("l_partkey").isNotNull()) \
-        .select(F.col("l_orderkey").alias("o"), F.col("l_partkey").alias("p")).distinct()
+    lines = lineitem.filter(F.col("l_orderkey").isNotNull() & F.col("l_partkey").isNotNull()) \
+        .select(F.col("l_orderkey").alias("o"), F.col("l_partkey").alias("p"))
+    baskets = spread(lines, lines.count(), "o").distinct()
     a, b = baskets.alias("a"), baskets.alias("b")
     pairs = a.join(b, (F.col("a.o") == F.col("b.o")) & (F.col("a.p") < F.col("b.p"))) \
         .select(F.col("a.p").alias("src"), F.col("b.p").alias("dst"))

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from collections import Counter, defaultdict, deque
 
 import pytest
@@ -173,6 +174,14 @@ def test_copurchase_pairs_are_dealt_by_their_number(spark, monkeypatch):
     assert {(r["src"], r["dst"]): r["weight"] for r in pairs.collect()} == want
 
 
+def test_copurchase_lines_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    lines = spark.createDataFrame([(o, p) for o in range(500) for p in (o, o + 1, o)], "l_orderkey long, l_partkey long")
+    pairs = copurchase(lines)
+    assert re.search(r"hashpartitioning\(o#\d+L, 15\)", pairs._jdf.queryExecution().toString())
+    assert {(r["src"], r["dst"], r["weight"]) for r in pairs.collect()} == {(o, o + 1, 1) for o in range(500)}
+
+
 def test_core_numbers_send_no_vertex_state_to_the_driver(spark):
     # Some hundred vertices would fit a broadcast, which passes through the driver in every round.
     plans = []
