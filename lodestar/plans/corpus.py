@@ -42,6 +42,23 @@ def line_words(lines: DataFrame, *keep: str) -> DataFrame:
     return clean.select(*keep, F.explode(words(F.col("text"))).alias("word"))
 
 
+def counted_words(lines: DataFrame, *keep: str) -> DataFrame:
+    """(*keep, word, n): how often each word occurs in the deduplicated lines with the same ``keep``.
+
+    In a large corpus each task first counts the words of its own lines.  These counts are then dealt to as many tasks
+    as the lines were, so that the memory of adding them up does not grow with the corpus either.
+    """
+    tasks = -(-lines.count() // LINES_PER_TASK)
+    if tasks <= int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return line_words(lines, *keep).groupBy(*keep, "word").agg(F.count(F.lit(1)).alias("n"))
+    task = F.pmod(F.xxhash64("line_id"), F.lit(tasks)).cast("int")
+    clean = (lines.select("line_id", "text", *keep, task.alias("_task")).repartitionById(tasks, F.col("_task"))
+             .dropDuplicates(["_task", "line_id"]))
+    own = (clean.select("_task", *keep, F.explode(words(F.col("text"))).alias("word"))
+           .groupBy("_task", *keep, "word").agg(F.count(F.lit(1)).alias("n")))
+    return own.repartition(tasks, *keep, "word").groupBy(*keep, "word").agg(F.sum("n").alias("n"))
+
+
 def stop_words(lexicon: DataFrame) -> DataFrame:
     """Trimmed words flagged as stop words (a bounded dictionary)."""
     return (lexicon.filter(F.col("is_stop")).select(trim_ws(F.col("word")).alias("word"))

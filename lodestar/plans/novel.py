@@ -18,7 +18,7 @@ from ..operators.joins import bounded_broadcast
 from ..operators.ranking import global_row_number, top_k_per_group
 from ..session import materialise
 from ..sources.tables import read_table
-from .corpus import distinct_lines, line_words, raw_lines, without_stop_words
+from .corpus import counted_words, distinct_lines, line_words, raw_lines, without_stop_words
 
 def _zero():
     return F.lit(0).cast("long")
@@ -121,8 +121,7 @@ def book_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _file_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    occ = line_words(raw_lines(spark, base_dir), "file_name")
-    return occ.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    return counted_words(raw_lines(spark, base_dir), "file_name").select("word", "file_name", "n")
 
 
 def postings_summary(postings: DataFrame) -> DataFrame:
@@ -218,8 +217,7 @@ def file_search(counts: DataFrame, query: DataFrame, k: int = 20) -> DataFrame:
 
 def novel_file_search(spark: SparkSession, base_dir: str, ranks: tuple[int, ...] = (100, 200, 300)) -> DataFrame:
     """The twenty novel files most relevant to a query of the corpus words at the given frequency ranks."""
-    counts = materialise(line_words(raw_lines(spark, base_dir), "file_name")
-                         .groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("tf")))
+    counts = materialise(counted_words(raw_lines(spark, base_dir), "file_name").withColumnRenamed("n", "tf"))
     ranked = global_row_number(counts.groupBy("word").agg(F.sum("tf").alias("n")), [F.desc("n"), F.asc("word")])
     return file_search(counts, ranked.filter(F.col("rank").isin(*ranks)).select("word"))
 

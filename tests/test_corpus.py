@@ -33,3 +33,14 @@ def test_large_corpus_is_dealt_to_more_tasks(spark, monkeypatch):
     got = corpus.distinct_lines(lines, "book_id", "text")
     assert got.rdd.getNumPartitions() == 20
     assert {r["text"] for r in got.collect()} == {f"word {i}" for i in range(900)} and got.count() == 900
+
+
+def test_word_counts_of_a_large_corpus_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "LINES_PER_TASK", 50)
+    lines = spark.range(1000).selectExpr("id % 900 AS line_id", "concat('f', id % 3) AS file_name", "concat('word word ', id % 9, ' ,') AS text")
+    got = corpus.counted_words(lines, "file_name")
+    assert got.rdd.getNumPartitions() == 20
+    want = Counter()
+    for i in range(900):
+        want.update((f"f{i % 3}", word) for word in ("word", "word", str(i % 9)))
+    assert {(r["file_name"], r["word"]): r["n"] for r in got.collect()} == want
