@@ -1,6 +1,6 @@
 from collections import Counter
 
-from lodestar.plans import corpus
+from lodestar.plans import corpus, novel
 
 
 def _lines(spark):
@@ -44,3 +44,19 @@ def test_word_counts_of_a_large_corpus_are_dealt_to_more_tasks(spark, monkeypatc
     for i in range(900):
         want.update((f"f{i % 3}", word) for word in ("word", "word", str(i % 9)))
     assert {(r["file_name"], r["word"]): r["n"] for r in got.collect()} == want
+
+
+def test_file_search_does_not_depend_on_how_words_are_dealt(spark, monkeypatch, scratch):
+    lines = spark.range(600).selectExpr(
+        "id % 500 AS line_id", "1 AS book_id", "concat('f', id % 500 % 7) AS file_name", "1 AS chapter_no", "1 AS line_no",
+        "concat('w', id % 500 % 150, ' w', id % 500 % 130, ' w', id % 500 % 400) AS text", "timestamp_ntz'2020-01-01' AS loaded_at")
+    lines.selectExpr("line_id", "book_id", "file_name", "chapter_no", "line_no", "text", "loaded_at").write.parquet(f"{scratch}/novel_lines.parquet")
+    few = [tuple(r) for r in novel.novel_file_search(spark, scratch).collect()]
+    dealt = []
+    written = novel.materialise
+    monkeypatch.setattr(corpus, "LINES_PER_TASK", 50)
+    monkeypatch.setattr(novel, "materialise", lambda df: dealt.append(df.rdd.getNumPartitions()) or written(df))
+    many = [tuple(r) for r in novel.novel_file_search(spark, scratch).collect()]
+    assert dealt[0] == 12  # 600 rows
+    assert few and [r[:3] for r in few] == [r[:3] for r in many]
+    assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(few, many))
